@@ -19,6 +19,7 @@ from ledgerline.functions.calendar import utc_day, utc_hour, utc_month, utc_week
 from ledgerline.functions.text import normalised_label
 from ledgerline.operators.cleaning import dedupe
 from ledgerline.operators.ranking import running_sum, top_k_with_ties
+from ledgerline.operators.sampling import stratified_sample
 from ledgerline.plans.curate import CLEAN_ACCOUNTS_SQL, CLEAN_TRANSACTIONS_SQL, cleaned
 
 # Transactions of at least this absolute amount are flagged for review.
@@ -141,6 +142,40 @@ def customer_monthly_spend(spark: SparkSession, source_dir: str) -> DataFrame:
             .agg(F.sum("_n").alias("tx_count"), F.sum("_sum").alias("total_amount")))
 
 
+def approx_active_accounts(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct accounts with a dated transaction, per UTC month.
+
+    A HyperLogLog++ sketch per month (relative standard deviation ``rsd``)
+    is merged across tasks, so memory per month is fixed however many
+    accounts are active.
+    """
+    return (dated(spark, source_dir).groupBy(utc_month("transaction_date").alias("month"))
+            .agg(F.approx_count_distinct("account_id", rsd).cast("double").alias("active_accounts")))
+
+
+def approx_heavy_accounts(spark: SparkSession, source_dir: str, share: float = 0.01) -> DataFrame:
+    """Accounts carrying at least ``share`` of all cleaned transactions.
+
+    Counts per account are exact partial aggregates (so well within any
+    approximation bound); the total is one scalar.  Used to find the hot
+    keys that skew-aware plans must split.
+    """
+    rows = transactions(spark, source_dir).select("account_id")
+    per_account = rows.groupBy("account_id").agg(F.count(F.lit(1)).cast("double").alias("approx_rows"))
+    total = rows.count()
+    if total == 0:
+        return per_account.withColumn("share", F.lit(0.0)).limit(0)
+    return (per_account.filter(F.col("approx_rows") >= share * total)
+            .withColumn("share", F.col("approx_rows") / F.lit(float(total))))
+
+
+def sampled_transaction_audit(spark: SparkSession, source_dir: str, fraction: float = 0.01,
+                              seed: int = 20260116) -> DataFrame:
+    """About ``fraction`` of cleaned transactions, drawn independently per normalised type."""
+    return stratified_sample(transactions(spark, source_dir), normalised_label("type"), fraction,
+                             seed)
+
+
 # DuckDB statements of the reports over the raw tables.
 _TX = f"({CLEAN_TRANSACTIONS_SQL})"
 _DATED = f"(SELECT * FROM {_TX} WHERE transaction_date IS NOT NULL)"

@@ -34,3 +34,38 @@ def test_dedupe_by_key_keeps_one_source_row_per_id(spark, odd_dir):
     assert len(got) == len(ids) == len({r[0] for r in got})
     source_rows = {tuple(r) for r in source}
     assert all(r in source_rows for r in got)
+
+
+def test_active_accounts_within_five_percent(spark, sf_small):
+    got = dict(rows_of(tx.approx_active_accounts(spark, sf_small)))
+    exact = dict(duck(sf_small).execute(f"""
+        SELECT CAST(date_trunc('month', transaction_date) AS DATE), count(DISTINCT account_id)
+        FROM ({tx.CLEAN_TRANSACTIONS_SQL}) WHERE transaction_date IS NOT NULL GROUP BY 1""").fetchall())
+    assert got.keys() == exact.keys()
+    assert all(abs(got[m] - exact[m]) <= 0.05 * exact[m] for m in exact)
+
+
+def test_heavy_accounts_include_the_clearing_account(spark, sf_small):
+    got = {r[0]: r[1] for r in rows_of(tx.approx_heavy_accounts(spark, sf_small))}
+    con = duck(sf_small)
+    counts = dict(con.execute(f"SELECT account_id, count(*) FROM ({tx.CLEAN_TRANSACTIONS_SQL}) "
+                              "GROUP BY 1").fetchall())
+    n = sum(counts.values())
+    assert all(a in got for a, c in counts.items() if c >= 0.01 * n)
+    assert all(counts[a] >= 0.009 * n and abs(got[a] - counts[a]) <= 0.001 * n for a in got)
+    assert "AC000000000001" in got
+
+
+def test_audit_sample_is_reproducible_and_within_bounds(spark, sf_small):
+    import math
+    first = rows_of(tx.sampled_transaction_audit(spark, sf_small))
+    again = rows_of(tx.sampled_transaction_audit(spark, sf_small))
+    assert sorted(first, key=str) == sorted(again, key=str)
+    con = duck(sf_small)
+    strata = dict(con.execute(f"SELECT lower(trim(type, ' \t\n\r\f\v')), count(*) "
+                              f"FROM ({tx.CLEAN_TRANSACTIONS_SQL}) GROUP BY 1").fetchall())
+    kept = {}
+    for r in first:
+        kept[r[6]] = kept.get(r[6], 0) + 1
+    for s, n in strata.items():
+        assert abs(kept.get(s, 0) - 0.01 * n) <= 3 * math.sqrt(0.0099 * n) + 1
