@@ -51,20 +51,24 @@ def parse_timestamps(df: DataFrame, formats: dict[str, str]) -> DataFrame:
 
 
 def dedupe(df: DataFrame, keys: list[str] | tuple[str, ...] | None = None,
-           order_by: list[Column] | None = None) -> DataFrame:
+           order_by: list[str | Column] | None = None) -> DataFrame:
     """One row per key (all columns when ``keys`` is None).
 
     Without ``order_by`` the surviving row is any row of the key, chosen by a
     hash aggregate with map-side combining, so a hot key is reduced before
-    it is shuffled.  With ``order_by`` the first row in that order survives.
+    it is shuffled.  With ``order_by`` (expressions, ascending, nulls last)
+    the first row in that order survives, also chosen by a mergeable
+    aggregate (``min_by``) rather than a window over the key.
     """
     if order_by is None:
         return df.dropDuplicates(list(keys) if keys else None)
     cols = df.columns
     key_cols = list(keys) if keys else cols
-    best = F.min_by(F.struct(*cols), F.struct(*order_by)) if len(order_by) > 1 else \
-        F.min_by(F.struct(*cols), order_by[0])
-    return df.groupBy(*key_cols).agg(best.alias("_row")).select("_row.*")
+    order = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    rank = F.struct(*[F.struct(o.isNull().alias("n"), o.alias("v")).alias(f"o{i}")
+                      for i, o in enumerate(order)])
+    return (df.groupBy(*key_cols).agg(F.min_by(F.struct(*cols), rank).alias("_row"))
+            .select("_row.*"))
 
 
 def clean(df: DataFrame, spec: TableSpec) -> DataFrame:

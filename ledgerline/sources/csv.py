@@ -18,8 +18,8 @@ CSV_OPTIONS = {
     "escape": '"',
     "nullValue": "",
     "nanValue": "NaN",
-    "positiveInf": "Infinity",
-    "negativeInf": "-Infinity",
+    "positiveInf": "Inf",
+    "negativeInf": "-Inf",
     "multiLine": "true",
     "encoding": "UTF-8",
     "mode": "PERMISSIVE",
