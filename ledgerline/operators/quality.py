@@ -48,21 +48,22 @@ def table_profile(name: str, df: DataFrame) -> DataFrame:
     """Rows, distinct rows, null ids, distinct ids and repeated ids of one table.
 
     The id is the first column.  Distinct rows treat null as equal to null
-    and NaN as equal to NaN, as Spark's grouping does.  Two partial
-    aggregations, joined on the table name (one row each).
+    and NaN as equal to NaN, as Spark's grouping does.  A chain of three
+    aggregations (rows -> ids -> table), each reducing map-side, so the
+    table is scanned and shuffled once.
     """
     key = df.columns[0]
-    by_row = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
-              .agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")))
-    by_id = (df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-             .agg(F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("n"))), F.lit(0))
-                  .alias("null_ids"),
-                  F.count(key).alias("distinct_ids"),
-                  F.count_if(F.col(key).isNotNull() & (F.col("n") >= 2)).alias("repeated_ids")))
-    tag = F.lit(name).alias("table_name")
-    return (by_row.select(tag, "*").join(by_id.select(tag, "*"), "table_name")
-            .select("table_name", F.coalesce("rows", F.lit(0)).alias("rows"), "distinct_rows",
-                    "null_ids", "distinct_ids", "repeated_ids"))
+    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_id = per_row.groupBy(key).agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_v"))
+    has_id = F.col(key).isNotNull()
+    zero = F.lit(0).cast("bigint")
+    return per_id.agg(
+        F.coalesce(F.sum("_n"), zero).alias("rows"),
+        F.coalesce(F.sum("_v"), zero).alias("distinct_rows"),
+        F.coalesce(F.sum(F.when(~has_id, F.col("_n"))), zero).alias("null_ids"),
+        F.count_if(has_id).alias("distinct_ids"),
+        F.count_if(has_id & (F.col("_n") >= 2)).alias("repeated_ids"),
+    ).select(F.lit(name).alias("table_name"), "*")
 
 
 def repeated_rows(df: DataFrame, name: str = "copies") -> DataFrame:

@@ -40,7 +40,9 @@ def running_sum(df: DataFrame, group: list[str], order: list[Column], value: str
     local_window = (Window.partitionBy(*group, "_seg").orderBy(*order)
                     .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged.withColumn("_local", F.sum(value).over(local_window))
-    seg_totals = ranged.groupBy(*group, "_seg").agg(F.sum(value).alias("_seg_total"))
+    # Segment totals come from the window's output, which is already
+    # clustered by (group, segment): no further shuffle of the rows.
+    seg_totals = local.groupBy(*group, "_seg").agg(F.sum(value).alias("_seg_total"))
     earlier = (Window.partitionBy(*group).orderBy("_seg")
                .rowsBetween(Window.unboundedPreceding, -1))
     zero = F.lit(0).cast(seg_totals.schema["_seg_total"].dataType)
