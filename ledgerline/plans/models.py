@@ -8,7 +8,10 @@ so training and scoring are distributed like every other job.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+import uuid
+from datetime import datetime, timezone
+
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.text import normalised_label
 from ledgerline.plans.curate import cleaned
+from ledgerline.sources.workspace import Workspace
 
 # Payment statuses whose shares describe a loan's repayment history.
 PAYMENT_STATUSES = ("completed", "late", "missed", "pending", "failed")
@@ -29,6 +33,18 @@ ANOMALY_Z = 4.0
 ANOMALY_MIN_ROWS = 5
 
 
+def fit_and_store(pipeline: Pipeline, training: DataFrame, path: str) -> PipelineModel:
+    """Fit ``pipeline``, store the fitted model in a new folder below ``path``, return it.
+
+    Scoring uses the stored model, which carries no training summary, so
+    scoring tasks never capture session state.  Each fit gets its own
+    folder (earlier models are kept, nothing is overwritten).
+    """
+    folder = f"{path}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    pipeline.fit(training).write().save(folder)
+    return PipelineModel.load(folder)
+
+
 def _finite(c: Column) -> Column:
     return F.when(~F.isnan(c) & (F.abs(c) != float("inf")), c)
 
@@ -78,12 +94,15 @@ def held_out(loan_id: Column) -> Column:
     return F.substring(loan_id, -1, 1).isin("0", "5")
 
 
-def loan_default_model(spark: SparkSession, source_dir: str) -> DataFrame:
+def loan_default_model(spark: SparkSession, source_dir: str,
+                       workspace: Workspace | None = None) -> DataFrame:
     """Chance that each labelled loan defaults, from a logistic regression.
 
     Trained on loans not held out, unregularised so that the mean predicted
-    chance on training loans equals their default rate.
+    chance on training loans equals their default rate.  The fitted model is
+    stored in the workspace.
     """
+    ws = workspace or Workspace.for_source(spark, source_dir)
     features = loan_features(cleaned(spark, source_dir, "loans"),
                              cleaned(spark, source_dir, "loan_payments"))
     features = features.withColumn("held_out", held_out(F.col("loan_id")))
@@ -96,7 +115,8 @@ def loan_default_model(spark: SparkSession, source_dir: str) -> DataFrame:
         StandardScaler(inputCol="raw_features", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.0, maxIter=100),
     ])
-    model = pipeline.fit(features.filter(~F.col("held_out")))
+    model = fit_and_store(pipeline, features.filter(~F.col("held_out")),
+                          f"{ws.root}/models/loan_default")
     return model.transform(features).select(
         "loan_id", F.col("label").cast("int").alias("label"),
         vector_to_array("probability")[1].alias("default_probability"), "held_out")
@@ -126,8 +146,12 @@ def customer_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, source_dir: str, k: int = SEGMENTS,
-                      seed: int = 7) -> DataFrame:
-    """Behavioural segments of customers by k-means over scaled, log-compressed features."""
+                      seed: int = 7, workspace: Workspace | None = None) -> DataFrame:
+    """Behavioural segments of customers by k-means over scaled, log-compressed features.
+
+    The fitted model is stored in the workspace.
+    """
+    ws = workspace or Workspace.for_source(spark, source_dir)
     features = customer_features(spark, source_dir)
     names = ["accounts", "total_balance", "transactions", "transaction_total", "loans", "principal"]
     logged = features.select("customer_id", *names,
@@ -137,7 +161,7 @@ def customer_segments(spark: SparkSession, source_dir: str, k: int = SEGMENTS,
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed),
     ])
-    model = pipeline.fit(logged)
+    model = fit_and_store(pipeline, logged, f"{ws.root}/models/customer_segments")
     return model.transform(logged).select("customer_id", F.col("segment").cast("int"), *names)
 
 
