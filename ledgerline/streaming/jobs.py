@@ -9,6 +9,8 @@ stops, as a scheduled run does, and returns the table it maintains; with
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
@@ -99,7 +101,7 @@ def stream_daily_totals_watermark(spark: SparkSession, landing_dir: str, once: b
     return spark.read.parquet(data)
 
 
-def _merge_totals(current: DataFrame | None, changed: DataFrame) -> DataFrame:
+def _merge_totals(current: DataFrame | None, changed: DataFrame, epoch: int) -> DataFrame:
     changed = changed.withColumn("_epoch_order", F.lit(1))
     if current is None:
         return changed.drop("_epoch_order")
@@ -130,33 +132,54 @@ def stream_balance_upsert(spark: SparkSession, landing_dir: str, once: bool = Tr
                           target: DataFrame | None = None) -> DataFrame:
     """Merge arriving staging rows into the stored balance table, in any arrival order.
 
-    Each row of the stored table remembers the stamp of the batch its values
-    came from; a staged row changes a row only when its stamp is later, so
-    rows of an early batch arriving after a later batch never overwrite
-    newer values.  The table starts from the target extract in the same
-    folder (or ``target``).
+    The final table equals applying every staging batch in stamp order, as
+    the daily job does, however the rows arrive:
+
+    * each stored row remembers the stamp of the batch its values came from,
+      and a staged row changes a row only when its stamp is later, so rows
+      of an early batch arriving late never overwrite newer values;
+    * every micro-batch is also kept in a staging log (committed with the
+      table version), so when a batch turns out to fail (several of its rows
+      for a key the table holds) after later batches were applied, the table
+      is rebuilt from its first version and the logged rows before that
+      batch; rows of the failing batch and later ones are not applied.
+
+    The first version is the target extract in the same folder (or ``target``).
     """
     ws = workspace or Workspace.for_source(spark, landing_dir)
-    store = VersionedTable(spark, f"{ws.stream('balance_upsert')}/table")
-    base = target if target is not None else \
+    root = ws.stream("balance_upsert")
+    store = VersionedTable(spark, f"{root}/table")
+    first_load = target if target is not None else \
         spark.read.parquet(f"{landing_dir.rstrip('/')}/balance_target.parquet")
-    schema = spark.read.parquet(f"{landing_dir.rstrip('/')}/balance_target.parquet").schema \
-        if target is None else target.schema
-    staging_schema = StructType(schema.fields + [StructField(STAGED_AT, TimestampType(), True)])
+    staging_schema = StructType(first_load.select(*BALANCE_COLUMNS).schema.fields
+                                + [StructField(STAGED_AT, TimestampType(), True)])
     rows = file_stream(spark, landing_dir, "balance_staging", staging_schema,
                        max_files_per_trigger=max_files_per_trigger)
+    keys = ["customer_id"]
+    if store.latest() is None:
+        store.commit(first_load.select(*BALANCE_COLUMNS)
+                     .withColumn(VALUES_STAMP, F.lit(None).cast("timestamp")),
+                     info={"created_from": "base"}, expected=-1)
 
-    def merge_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        if current is None:
-            current = base.select(*BALANCE_COLUMNS).withColumn(
-                VALUES_STAMP, F.lit(None).cast("timestamp"))
+    def merge_batch(current: DataFrame | None, batch: DataFrame, epoch: int):
         batch = batch.select(*BALANCE_COLUMNS, STAGED_AT)
-        failing = merge.first_failing_batch(current.drop(VALUES_STAMP), batch,
-                                            ["customer_id"], STAGED_AT)
-        if failing is not None:
-            raise merge.MergeConflict(failing, [])
-        return merge.apply_batches(current, batch, ["customer_id"], STAGED_AT, stamp=VALUES_STAMP)
-
-    run_to_versions(rows, store, f"{ws.stream('balance_upsert')}/checkpoint", merge_batch,
-                    once=once)
+        folder = f"{root}/staged/{epoch:09d}-{uuid.uuid4().hex[:8]}"
+        batch.write.mode("errorifexists").parquet(folder)
+        versions = store.versions()
+        logged = [v.info["log"] for v in versions if "log" in v.info] + [folder]
+        base = store.read(versions[0].number)
+        staged = spark.read.parquet(*logged)
+        failing = merge.first_failing_batch(base.drop(VALUES_STAMP), staged, keys, STAGED_AT)
+        info = {"log": folder}
+        if failing is None:
+            return merge.apply_batches(current, batch, keys, STAGED_AT, stamp=VALUES_STAMP), info
+        info["failing_batch"] = str(failing)
+        newest = current.agg(F.max(VALUES_STAMP)).first()[0]
+        if newest is not None and newest >= failing:
+            before = staged.filter(F.col(STAGED_AT) < F.lit(failing))
+            return merge.apply_batches(base, before, keys, STAGED_AT, stamp=VALUES_STAMP), info
+        before = batch.filter(F.col(STAGED_AT) < F.lit(failing))
+        return merge.apply_batches(current, before, keys, STAGED_AT, stamp=VALUES_STAMP), info
+
+    run_to_versions(rows, store, f"{root}/checkpoint", merge_batch, once=once)
     return store.read().select(*BALANCE_COLUMNS)

@@ -32,11 +32,12 @@ def run_to_table(stream: DataFrame, path: str, checkpoint: str, output_mode: str
 
 def run_to_versions(stream: DataFrame, store: VersionedTable, checkpoint: str, merge_batch,
                     output_mode: str = "append", once: bool = True):
-    """Feed each micro-batch to ``merge_batch(current_or_None, batch_df)`` and commit the result.
+    """Feed each micro-batch to ``merge_batch(current_or_None, batch_df, epoch)`` and commit.
 
-    The result becomes a new version recording the micro-batch's epoch; an
-    epoch already recorded (a replay after a restart) is skipped, so no row
-    is applied twice and none is lost.
+    ``merge_batch`` returns the new table, or ``(table, info)`` to record
+    extra facts with the version.  The result becomes a new version
+    recording the micro-batch's epoch; an epoch already recorded (a replay
+    after a restart) is skipped, so no row is applied twice and none is lost.
     """
     def apply(batch_df: DataFrame, epoch: int) -> None:
         if epoch in store.applied_epochs():
@@ -44,8 +45,10 @@ def run_to_versions(stream: DataFrame, store: VersionedTable, checkpoint: str, m
             return
         latest = store.latest()
         current = None if latest is None else store.read()
-        result = merge_batch(current, batch_df)
-        store.commit(result, epochs=[epoch], expected=-1 if latest is None else latest.number)
+        result = merge_batch(current, batch_df, epoch)
+        table, info = result if isinstance(result, tuple) else (result, {})
+        store.commit(table, epochs=[epoch], info=info,
+                     expected=-1 if latest is None else latest.number)
 
     writer = (stream.writeStream.outputMode(output_mode).foreachBatch(apply)
               .option("checkpointLocation", checkpoint))

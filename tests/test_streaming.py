@@ -103,3 +103,21 @@ def test_balance_stream_equals_daily_upsert(spark, sf_small, scratch, reverse):
     got = jobs.stream_balance_upsert(spark, landing, workspace=ws, max_files_per_trigger=1)
     want = upsert.daily_balance_upsert(spark, sf_small)
     same_rows(rows_of(got), rows_of(want))
+
+
+@pytest.mark.parametrize("order", ["file", "reverse", "interleaved"])
+def test_balance_stream_with_a_failing_batch_equals_daily_upsert(spark, odd_dir, scratch, order):
+    rows = pq.read_metadata(f"{odd_dir}/balance_staging.parquet").num_rows
+    orders = {"file": None, "reverse": list(range(rows))[::-1],
+              "interleaved": list(range(0, rows, 2)) + list(range(1, rows, 2))[::-1]}
+    landing = f"{scratch}/landing"
+    files = split_file(f"{odd_dir}/balance_staging.parquet", f"{scratch}/all", "balance_staging",
+                       4, orders[order])
+    os.makedirs(landing)
+    shutil.copy(f"{odd_dir}/balance_target.parquet", landing)
+    ws = Workspace(f"{scratch}/out")
+    for path in files:
+        shutil.copy(path, landing)
+        got = jobs.stream_balance_upsert(spark, landing, workspace=ws, max_files_per_trigger=1)
+    want = upsert.daily_balance_upsert(spark, odd_dir)
+    same_rows(rows_of(got), rows_of(want))
