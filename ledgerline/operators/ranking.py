@@ -9,8 +9,9 @@ sends the whole group to one task.  These operators split such groups:
   and a small table of segment totals supplies each segment's offset;
 * ranks: rows are first reduced to a histogram of (group, value, count),
   ranks are running totals over that histogram, joined back by value;
-* top-k with ties: rows are salted within their group, each salt keeps its
-  own top-k, and only those candidates are ranked per group.
+* top-k with ties: each group is split into parts sized by its row count,
+  each part keeps its own top-k, and only those candidates are ranked per
+  group.
 """
 
 from __future__ import annotations
@@ -79,20 +80,28 @@ def dense_rank_desc(df: DataFrame, group: list[str], value: str, name: str = "ra
 
 
 def top_k_with_ties(df: DataFrame, group: list[str], value: str, k: int, name: str = "rank",
-                    salts: int = 16) -> DataFrame:
+                    rows_per_part: int = 1_000_000) -> DataFrame:
     """Rows whose rank (1 + rows of the group with a strictly larger value) is <= k.
 
-    Each group is split into ``salts`` parts by a hash of the whole row;
-    a row whose rank in the group is <= k also has rank <= k in its part,
+    Each group is split into parts of at most about ``rows_per_part`` rows
+    by a hash of the whole row (the number of parts per group comes from
+    its row count, a partial aggregate); every part keeps its own top k.
+    A row whose rank in the group is <= k also has rank <= k in its part,
     and the k largest rows of the group are always kept, so ranking the
-    surviving candidates per group gives the exact ranks.
+    surviving candidates per group gives the exact ranks while no window
+    ever sorts more than one part.
     """
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.lit(salts)))
+    sizes = df.groupBy(*group).agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_part))).alias("_parts"))
+    sizes = sizes.select(*[F.col(g).alias(f"_z_{g}") for g in group], "_parts")
+    salted = (df.join(sizes, [F.col(g).eqNullSafe(F.col(f"_z_{g}")) for g in group], "inner")
+              .select(*df.columns, "_parts")
+              .withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.col("_parts"))))
     in_part = Window.partitionBy(*group, "_salt").orderBy(F.col(value).desc())
     candidates = salted.withColumn("_r", F.rank().over(in_part)).filter(F.col("_r") <= k)
     in_group = Window.partitionBy(*group).orderBy(F.col(value).desc())
     return (candidates.withColumn(name, F.rank().over(in_group).cast("bigint"))
-            .filter(F.col(name) <= k).drop("_salt", "_r"))
+            .filter(F.col(name) <= k).drop("_salt", "_r", "_parts"))
 
 
 def top_k_overall(df: DataFrame, value: str, k: int, name: str = "rank") -> DataFrame:
