@@ -114,19 +114,25 @@ def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def malformed_dates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every present date or timestamp text of the detailed raw tables that does not parse."""
+    """Every present date or timestamp text of the detailed raw tables that does not parse.
+
+    Each table is scanned once: its date columns become (column, text,
+    parsed) entries of one array that is exploded and filtered.
+    """
     frames = []
     for entity in ENTITIES:
         s = DETAILED[entity]
-        raw = read_raw(spark, source_dir, s)
-        key = s.columns[0]
         parsers = [(c, strict_date(c, f)) for c, f in s.dates.items()] + \
                   [(c, strict_timestamp(c, f)) for c, f in s.timestamps.items()]
-        for c, parsed in parsers:
-            frames.append(raw.filter(F.col(c).isNotNull() & parsed.isNull())
-                          .select(F.lit(s.raw_table).alias("table_name"),
-                                  F.col(key).alias("row_id"), F.lit(c).alias("column_name"),
-                                  F.col(c).alias("raw_value")))
+        if not parsers:
+            continue
+        entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value"),
+                                     parsed.isNull().alias("_bad")) for c, parsed in parsers])
+        raw = read_raw(spark, source_dir, s)
+        frames.append(raw.select(F.lit(s.raw_table).alias("table_name"),
+                                 F.col(s.columns[0]).alias("row_id"), F.inline(entries))
+                      .filter(F.col("raw_value").isNotNull() & F.col("_bad"))
+                      .drop("_bad"))
     return quality.unioned(frames)
 
 
