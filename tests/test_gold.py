@@ -12,6 +12,7 @@ from tests.oracle import duck, rows_of
 from tests.test_upsert import merge_rows
 
 AS_OF = datetime.datetime(2026, 1, 16, tzinfo=datetime.timezone.utc)
+# Made-up customers and accounts for the test (worked by hand).
 CUSTOMERS = [("C1", "Ann"), ("C2", "Bo"), ("C2", "Bo"), ("C3", "Cy"), ("C4", "Di")]
 ACCOUNTS = [("A1", "C1", 10.0), ("A2", "C1", 5.0), ("A3", "C2", 7.0), ("A4", "C3", 2.0),
             ("A4", "C3", 2.0), ("A5", "C9", 1.0)]

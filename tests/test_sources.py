@@ -13,6 +13,7 @@ from ledgerline.operators.cleaning import clean, dedupe, drop_missing
 from ledgerline.sources.csv import HeaderMismatch, read_csv
 from tests.oracle import rows_of
 
+# Made-up CSV lines for the test, some deliberately malformed.
 SCHEMA = StructType([StructField("k", StringType()), StructField("x", DoubleType()),
                      StructField("y", StringType())])
 LINES = ["k,x,y", "1,2.5", "2,3.5,a,extra", ",1,a", '"",1,a', '" ",1,a', 'NULL,1,"a,b"',
