@@ -41,20 +41,38 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def strict_date(c: str | Column, fmt: str = "yyyy-MM-dd") -> Column:
-    """Text to date, or null when the text is not exactly ``fmt``."""
+def _fail(text: Column, fmt: str) -> Column:
+    return F.raise_error(F.concat(F.lit(f"text does not match {fmt}: "), text))
+
+
+def strict_date(c: str | Column, fmt: str = "yyyy-MM-dd", on_error: str = "null") -> Column:
+    """Text to date, or null when the text is not exactly ``fmt``.
+
+    ``on_error='fail'`` makes a present text that does not parse fail the
+    query instead (null text stays null).
+    """
     text = _col(c)
-    return F.when(text.rlike(format_shape(fmt)), F.try_to_date(text, fmt))
+    parsed = F.when(text.rlike(format_shape(fmt)), F.try_to_date(text, fmt))
+    if on_error == "fail":
+        return F.when(text.isNull() | parsed.isNotNull(), parsed).otherwise(
+            _fail(text, fmt).cast("date"))
+    return parsed
 
 
-def strict_timestamp(c: str | Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+def strict_timestamp(c: str | Column, fmt: str = "yyyy-MM-dd HH:mm:ss",
+                     on_error: str = "null") -> Column:
     """Text to a timestamp read as UTC, or null when it is not exactly ``fmt``.
 
     The text is read with an explicit zero offset so the result does not
-    depend on the session time zone.
+    depend on the session time zone.  ``on_error='fail'`` fails the query on
+    a present text that does not parse.
     """
     text = _col(c)
-    return F.when(
+    parsed = F.when(
         text.rlike(format_shape(fmt)),
         F.try_to_timestamp(F.concat(text, F.lit("+0000")), F.lit(fmt + "Z")),
     )
+    if on_error == "fail":
+        return F.when(text.isNull() | parsed.isNotNull(), parsed).otherwise(
+            _fail(text, fmt).cast("timestamp"))
+    return parsed

@@ -26,9 +26,17 @@ SNAPSHOT_COLUMNS = (KEY, *CUSTOMER_COLUMNS, *ACCOUNT_COLUMNS, "total_account_bal
                     "last_updated")
 
 
-def customer_totals(accounts: DataFrame, name: str = "total_balance") -> DataFrame:
-    """Sum of balance per customer over account rows, every copy counted."""
-    return accounts.groupBy(KEY).agg(F.sum("balance").alias(name))
+def customer_totals(accounts: DataFrame, name: str = "total_balance",
+                    sum_type: str | None = None) -> DataFrame:
+    """Sum of balance per customer over account rows, every copy counted.
+
+    Balances are doubles, so a sum depends on the order of its terms;
+    ``sum_type`` (for example ``"decimal(38,2)"``) accumulates in an exact
+    type instead (NaN and infinities cannot be represented there and
+    become null).
+    """
+    balance = F.col("balance") if sum_type is None else F.col("balance").cast(sum_type)
+    return accounts.groupBy(KEY).agg(F.sum(balance).alias(name))
 
 
 def customer_accounts(accounts: DataFrame, customers: DataFrame) -> DataFrame:

@@ -36,18 +36,19 @@ def rows_missing(df: DataFrame, column: str) -> DataFrame:
     return df.filter(F.col(column).isNull())
 
 
-def parse_dates(df: DataFrame, formats: dict[str, str]) -> DataFrame:
-    """Turn date texts into dates in place; unparsable text becomes null."""
+def parse_dates(df: DataFrame, formats: dict[str, str], on_error: str = "null") -> DataFrame:
+    """Turn date texts into dates in place; unparsable text becomes null
+    (or fails the query with ``on_error='fail'``)."""
     if not formats:
         return df
-    return df.withColumns({c: strict_date(c, fmt) for c, fmt in formats.items()})
+    return df.withColumns({c: strict_date(c, fmt, on_error) for c, fmt in formats.items()})
 
 
-def parse_timestamps(df: DataFrame, formats: dict[str, str]) -> DataFrame:
+def parse_timestamps(df: DataFrame, formats: dict[str, str], on_error: str = "null") -> DataFrame:
     """Turn timestamp texts (UTC) into timestamps in place."""
     if not formats:
         return df
-    return df.withColumns({c: strict_timestamp(c, fmt) for c, fmt in formats.items()})
+    return df.withColumns({c: strict_timestamp(c, fmt, on_error) for c, fmt in formats.items()})
 
 
 def dedupe(df: DataFrame, keys: list[str] | tuple[str, ...] | None = None,
@@ -71,16 +72,17 @@ def dedupe(df: DataFrame, keys: list[str] | tuple[str, ...] | None = None,
             .select("_row.*"))
 
 
-def clean(df: DataFrame, spec: TableSpec) -> DataFrame:
+def clean(df: DataFrame, spec: TableSpec, on_error: str = "null") -> DataFrame:
     """Clean a raw table by its spec: drop missing rows, then parse texts.
 
     Rows are dropped only for missing required values; a text that fails to
-    parse becomes null and its row stays.  The optional rules of the spec
-    (unique key, not-null-after-parse, row checks) run afterwards.
+    parse becomes null and its row stays (``on_error='fail'`` fails the job
+    instead).  The optional rules of the spec (unique key,
+    not-null-after-parse, row checks) run afterwards.
     """
     out = drop_missing(df, spec.required)
-    out = parse_dates(out, spec.dates)
-    out = parse_timestamps(out, spec.timestamps)
+    out = parse_dates(out, spec.dates, on_error)
+    out = parse_timestamps(out, spec.timestamps, on_error)
     if spec.not_null_after_parse:
         out = out.filter(reduce(lambda a, b: a & b,
                                 [F.col(c).isNotNull() for c in spec.not_null_after_parse]))

@@ -101,3 +101,21 @@ def test_ordered_dedupe_keeps_first_in_order(spark):
     df = spark.createDataFrame([("a", 3.0, "x"), ("a", 1.0, "y"), ("b", 2.0, None)], SCHEMA)
     rows = rows_of(dedupe(df, ["k"], order_by=["x"]))
     assert sorted(rows, key=str) == sorted([("a", 1.0, "y"), ("b", 2.0, None)], key=str)
+
+
+def test_fail_mode_rejects_bad_dates(spark):
+    ok = spark.range(1).select(strict_date(F.lit("2024-01-05"), on_error="fail")).first()[0]
+    assert ok == datetime.date(2024, 1, 5)
+    assert spark.range(1).select(
+        strict_date(F.lit(None).cast("string"), on_error="fail")).first()[0] is None
+    with pytest.raises(Exception):
+        spark.range(1).select(strict_date(F.lit("2024-02-30"), on_error="fail")).collect()
+
+
+def test_exact_decimal_totals(spark):
+    from ledgerline.operators.balances import customer_totals
+    # Made-up balances for the test, whose double sum is not exact.
+    df = spark.createDataFrame([("C1", 0.1), ("C1", 0.2), ("C2", 1.0)],
+                               "customer_id string, balance double")
+    got = dict(rows_of(customer_totals(df, sum_type="decimal(38,2)")))
+    assert str(got["C1"]) == "0.30"
