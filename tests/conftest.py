@@ -4,6 +4,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from ledgerline.session import local_conf
+
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
@@ -28,10 +30,7 @@ def odd_dir(data_dir) -> str:
 @pytest.fixture(scope="session")
 def spark():
     builder = (SparkSession.builder.master("local[*]").appName("ledgerline-tests")
-               .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.ui.enabled", "false")
-               .config("spark.sql.adaptive.enabled", "true"))
+               .config(map=local_conf(8)))
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerline-tests-"))
