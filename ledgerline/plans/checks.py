@@ -21,7 +21,7 @@ from ledgerline.plans.curate import (
     clean_table,
     cleaned,
 )
-from ledgerline.sources.tables import describe, raw_table, read_raw
+from ledgerline.sources.tables import describe, raw_table, read_raw, write_table
 from ledgerline.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -167,8 +167,8 @@ def quarantine_rejects(spark: SparkSession, source_dir: str,
     rejected = (tagged.filter(F.col("outcome") != "accepted")
                 .observe(rejected_obs, *[F.count_if(F.col("outcome") == o).alias(o)
                                          for o in OUTCOMES[:-1]]))
-    accepted.write.mode("overwrite").parquet(ws.curated("strict", "transactions"))
-    rejected.write.mode("overwrite").parquet(f"{ws.root}/quarantine/transactions")
+    write_table(accepted, ws.curated("strict", "transactions"))
+    write_table(rejected, f"{ws.root}/quarantine/transactions")
     counts = dict(rejected_obs.get)
     counts.update(accepted_obs.get)
     rows = [(o, int(counts[o])) for o in OUTCOMES if counts.get(o)]

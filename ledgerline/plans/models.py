@@ -8,8 +8,6 @@ so training and scoring are distributed like every other job.
 
 from __future__ import annotations
 
-import uuid
-from datetime import datetime, timezone
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -33,14 +31,12 @@ ANOMALY_Z = 4.0
 ANOMALY_MIN_ROWS = 5
 
 
-def fit_and_store(pipeline: Pipeline, training: DataFrame, path: str) -> PipelineModel:
-    """Fit ``pipeline``, store the fitted model in a new folder below ``path``, return it.
+def fit_and_store(pipeline: Pipeline, training: DataFrame, folder: str) -> PipelineModel:
+    """Fit ``pipeline``, store the fitted model in ``folder`` (a new one), return it.
 
     Scoring uses the stored model, which carries no training summary, so
-    scoring tasks never capture session state.  Each fit gets its own
-    folder (earlier models are kept, nothing is overwritten).
+    scoring tasks never capture session state.
     """
-    folder = f"{path}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     pipeline.fit(training).write().save(folder)
     return PipelineModel.load(folder)
 
@@ -99,13 +95,14 @@ def loan_default_model(spark: SparkSession, source_dir: str,
     """Chance that each labelled loan defaults, from a logistic regression.
 
     Trained on loans not held out, unregularised so that the mean predicted
-    chance on training loans equals their default rate.  The fitted model is
-    stored in the workspace.
+    chance on training loans equals their default rate.  The fitted model and
+    the scores are stored in the workspace.
     """
     ws = workspace or Workspace.for_source(spark, source_dir)
     features = loan_features(cleaned(spark, source_dir, "loans"),
                              cleaned(spark, source_dir, "loan_payments"))
-    features = features.withColumn("held_out", held_out(F.col("loan_id")))
+    # One row per loan, reused by every pass of the fit: kept for the job's duration.
+    features = features.withColumn("held_out", held_out(F.col("loan_id"))).persist()
     numeric = ["log_amount", "rate", "rate_missing", "term_years", "term_missing",
                "log_payments", "paid_share", *[f"share_{s}" for s in PAYMENT_STATUSES]]
     pipeline = Pipeline(stages=[
@@ -116,10 +113,14 @@ def loan_default_model(spark: SparkSession, source_dir: str,
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.0, maxIter=100),
     ])
     model = fit_and_store(pipeline, features.filter(~F.col("held_out")),
-                          f"{ws.root}/models/loan_default")
-    return model.transform(features).select(
+                          ws.fresh("models/loan_default"))
+    path = ws.fresh("scores/loan_default")
+    (model.transform(features).select(
         "loan_id", F.col("label").cast("int").alias("label"),
         vector_to_array("probability")[1].alias("default_probability"), "held_out")
+     .write.parquet(path))
+    features.unpersist()
+    return spark.read.parquet(path)
 
 
 def customer_features(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -149,20 +150,25 @@ def customer_segments(spark: SparkSession, source_dir: str, k: int = SEGMENTS,
                       seed: int = 7, workspace: Workspace | None = None) -> DataFrame:
     """Behavioural segments of customers by k-means over scaled, log-compressed features.
 
-    The fitted model is stored in the workspace.
+    The fitted model and the segments are stored in the workspace.
     """
     ws = workspace or Workspace.for_source(spark, source_dir)
     features = customer_features(spark, source_dir)
     names = ["accounts", "total_balance", "transactions", "transaction_total", "loans", "principal"]
+    # One row per customer, reused by every k-means pass: kept for the job's duration.
     logged = features.select("customer_id", *names,
-                             *[_signed_log(F.col(c)).alias(f"_l_{c}") for c in names])
+                             *[_signed_log(F.col(c)).alias(f"_l_{c}") for c in names]).persist()
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=[f"_l_{c}" for c in names], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed),
     ])
-    model = fit_and_store(pipeline, logged, f"{ws.root}/models/customer_segments")
-    return model.transform(logged).select("customer_id", F.col("segment").cast("int"), *names)
+    model = fit_and_store(pipeline, logged, ws.fresh("models/customer_segments"))
+    path = ws.fresh("scores/customer_segments")
+    (model.transform(logged).select("customer_id", F.col("segment").cast("int"), *names)
+     .write.parquet(path))
+    logged.unpersist()
+    return spark.read.parquet(path)
 
 
 def transaction_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -75,8 +75,8 @@ def header_matches(header: list[str] | None, schema: StructType) -> bool:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as standard CSV text with a header row, replacing ``path``."""
+    """Write ``df`` as standard CSV text with a header row to a new folder ``path``."""
     options = dict(CSV_OPTIONS)
     options.update(CSV_WRITE_OPTIONS)
     options.pop("mode")
-    df.write.mode("overwrite").options(**options).csv(path)
+    df.write.mode("errorifexists").options(**options).csv(path)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.layouts import TableSpec
 from ledgerline.sources.csv import read_csv
+from ledgerline.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -39,17 +40,18 @@ def read_raw(spark: SparkSession, root: str, spec: TableSpec, fmt: str = "parque
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a curated or derived Parquet table."""
-    return spark.read.parquet(path)
+    """Scan the latest version of a stored table (curated, gold, staging)."""
+    return VersionedTable(spark, path).read()
 
 
 def write_table(df: DataFrame, path: str) -> None:
-    """Replace the Parquet table at ``path`` in full.
+    """Replace the table at ``path`` in full.
 
-    The path must not be one the DataFrame reads from: Spark would delete the
-    input before reading it.
+    The rows are written as a new complete version and published in one
+    step, so readers see either the old or the new table, a job may replace
+    a table it reads from, and nothing is deleted.
     """
-    df.write.mode("overwrite").parquet(path)
+    VersionedTable(df.sparkSession, path).commit(df)
 
 
 def describe(df: DataFrame, label: str, rows: int = 5) -> None:

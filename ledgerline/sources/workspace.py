@@ -11,7 +11,9 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -75,3 +77,8 @@ class Workspace:
 
     def scratch(self, name: str) -> str:
         return f"{self.root}/scratch/{name}"
+
+    def fresh(self, name: str) -> str:
+        """A new folder below ``name`` for one run's output (earlier runs' are kept)."""
+        stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
+        return f"{self.root}/{name}/{stamp}-{uuid.uuid4().hex[:8]}"
