@@ -3,10 +3,12 @@
 Each version is a complete copy of the table in its own folder.  A version
 becomes visible only when its commit record is published in ``_log`` (one
 small JSON file per version, renamed into place), so readers only ever see
-finished versions and a writer never overwrites a table it is reading.  The
-record also lists the staging batches (or stream epochs) merged into the
-version, which is what makes a stopped job resumable without applying any
-batch twice.  Earlier versions stay readable for time travel.
+finished versions and a writer never overwrites a table it is reading.
+Records are cumulative: the newest one lists every staging batch applied so
+far and the last stream epoch committed, which is what makes a stopped job
+resumable without applying any batch twice, and lets a reader open just one
+record however long the history is.  Earlier versions stay readable for
+time travel.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.sources import fs
 
+_DIGITS = 9
+
 
 @dataclass(frozen=True)
 class Version:
@@ -27,6 +31,17 @@ class Version:
     batches: tuple[str, ...] = ()
     epochs: tuple[int, ...] = ()
     info: dict = field(default_factory=dict)
+    applied_batches: tuple[str, ...] | None = None
+    last_epoch: int | None = None
+
+
+def _version(record: dict) -> Version:
+    applied = record.get("applied_batches")
+    epochs = tuple(record.get("epochs", ()))
+    return Version(record["version"], record["path"], tuple(record.get("batches", ())),
+                   epochs, record.get("info", {}),
+                   None if applied is None else tuple(applied),
+                   record.get("last_epoch", max(epochs, default=None)))
 
 
 class VersionedTable:
@@ -39,32 +54,46 @@ class VersionedTable:
     def _log(self) -> str:
         return f"{self.root}/_log"
 
+    def _names(self) -> dict[int, str]:
+        """Committed record file names by version number (one listing)."""
+        return {int(n[:-5]): n for n in fs.list_names(self.spark, self._log())
+                if n.endswith(".json") and not n.startswith(".") and n[:-5].isdigit()}
+
+    def _record(self, number: int, names: dict[int, str] | None = None) -> Version:
+        names = self._names() if names is None else names
+        if number not in names:
+            raise FileNotFoundError(f"{self.root}: no committed version {number}")
+        return _version(json.loads(fs.read_text(self.spark, f"{self._log()}/{names[number]}")))
+
     def versions(self) -> list[Version]:
-        out = []
-        for name in fs.list_names(self.spark, self._log()):
-            if not name.endswith(".json") or name.startswith("."):
-                continue
-            record = json.loads(fs.read_text(self.spark, f"{self._log()}/{name}"))
-            out.append(Version(record["version"], record["path"], tuple(record.get("batches", ())),
-                               tuple(record.get("epochs", ())), record.get("info", {})))
-        return sorted(out, key=lambda v: v.number)
+        """Every committed version, oldest first (reads every record: for audits)."""
+        names = self._names()
+        return [self._record(n, names) for n in sorted(names)]
+
+    def version(self, number: int) -> Version:
+        return self._record(number)
 
     def latest(self) -> Version | None:
-        vs = self.versions()
-        return vs[-1] if vs else None
+        names = self._names()
+        return self._record(max(names), names) if names else None
 
     def applied_batches(self) -> set[str]:
-        return {b for v in self.versions() for b in v.batches}
+        latest = self.latest()
+        if latest is None:
+            return set()
+        if latest.applied_batches is None:
+            return {b for v in self.versions() for b in v.batches}
+        return set(latest.applied_batches)
 
-    def applied_epochs(self) -> set[int]:
-        return {e for v in self.versions() for e in v.epochs}
+    def last_epoch(self) -> int | None:
+        latest = self.latest()
+        return None if latest is None else latest.last_epoch
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of ``version`` (default: the latest committed one)."""
-        vs = self.versions()
-        if not vs:
+        chosen = self.latest() if version is None else self._record(version)
+        if chosen is None:
             raise FileNotFoundError(f"no committed version under {self.root}")
-        chosen = vs[-1] if version is None else next(v for v in vs if v.number == version)
         return self.spark.read.parquet(chosen.path)
 
     def commit(self, df: DataFrame, batches: list[str] | tuple[str, ...] = (),
@@ -80,11 +109,15 @@ class VersionedTable:
         number = 0 if current is None else current.number + 1
         if expected is not None and (current.number if current else -1) != expected:
             raise RuntimeError(f"{self.root}: concurrent commit, expected version {expected}")
-        path = f"{self.root}/v/{number:06d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.root}/v/{number:0{_DIGITS}d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
+        applied = sorted(self.applied_batches()) + list(batches) if current else list(batches)
+        last = max([e for e in ([current.last_epoch] if current else []) + list(epochs)
+                    if e is not None], default=None)
         record = {"version": number, "path": path, "batches": list(batches),
-                  "epochs": list(epochs), "info": info or {}}
-        if not fs.write_text_once(self.spark, f"{self._log()}/{number:06d}.json",
+                  "epochs": list(epochs), "info": info or {}, "applied_batches": applied,
+                  "last_epoch": last}
+        if not fs.write_text_once(self.spark, f"{self._log()}/{number:0{_DIGITS}d}.json",
                                   json.dumps(record, sort_keys=True)):
             raise RuntimeError(f"{self.root}: version {number} was committed by another writer")
-        return Version(number, path, tuple(batches), tuple(epochs), info or {})
+        return _version(record)

@@ -165,12 +165,12 @@ def stream_balance_upsert(spark: SparkSession, landing_dir: str, once: bool = Tr
         batch = batch.select(*BALANCE_COLUMNS, STAGED_AT)
         folder = f"{root}/staged/{epoch:09d}-{uuid.uuid4().hex[:8]}"
         batch.write.mode("errorifexists").parquet(folder)
-        versions = store.versions()
-        logged = [v.info["log"] for v in versions if "log" in v.info] + [folder]
-        base = store.read(versions[0].number)
+        latest = store.latest()
+        logged = list(latest.info.get("logs", [])) + [folder]
+        base = store.read(0)
         staged = spark.read.parquet(*logged)
         failing = merge.first_failing_batch(base.drop(VALUES_STAMP), staged, keys, STAGED_AT)
-        info = {"log": folder}
+        info = {"logs": logged}
         if failing is None:
             return merge.apply_batches(current, batch, keys, STAGED_AT, stamp=VALUES_STAMP), info
         info["failing_batch"] = str(failing)

@@ -40,7 +40,8 @@ def run_to_versions(stream: DataFrame, store: VersionedTable, checkpoint: str, m
     after a restart) is skipped, so no row is applied twice and none is lost.
     """
     def apply(batch_df: DataFrame, epoch: int) -> None:
-        if epoch in store.applied_epochs():
+        last = store.last_epoch()
+        if last is not None and epoch <= last:
             log.info("%s: epoch %d already committed, skipped", store.root, epoch)
             return
         latest = store.latest()
