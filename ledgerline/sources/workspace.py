@@ -17,7 +17,9 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
-_SUBDIR = "ledgerline"
+# Folder of this library's tables below the shared folder; the suffix is the
+# version of the storage layout (commit records, folder names).
+_SUBDIR = "ledgerline/layout-2"
 
 
 def shared_dir(spark: SparkSession) -> str:
