@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
+from ledgerline.functions.calendar import utc_day
 from ledgerline.functions.text import normalised_label
 from ledgerline.layouts import BALANCE_COLUMNS, DETAILED, STAGED_AT
 from ledgerline.operators import merge
@@ -95,7 +96,7 @@ def stream_daily_totals_watermark(spark: SparkSession, landing_dir: str, once: b
     totals = (rows.groupBy(F.window("transaction_date", "1 day").alias("w"),
                            normalised_label("type").alias("type"))
               .agg(F.count(F.lit(1)).alias("tx_count"), F.sum("amount").alias("total_amount"))
-              .select(F.to_date(F.col("w.start")).alias("day"), "type", "tx_count",
+              .select(utc_day(F.col("w.start")).alias("day"), "type", "tx_count",
                       "total_amount"))
     run_to_table(totals, data, checkpoint, once=once)
     return spark.read.parquet(data)

@@ -78,3 +78,17 @@ def test_top_k_split_into_small_parts_is_exact(spark, odd_dir):
     got = rows_of(top_k_with_ties(rows, ["account_id"], "amount", 3, rows_per_part=7))
     want = duck(odd_dir).execute(tx.TOP_TRANSACTIONS_PER_ACCOUNT_SQL).fetchall()
     assert sorted(got, key=str) == sorted([tuple(r) for r in want], key=str)
+
+
+@pytest.mark.parametrize("job,sql", [
+    (tx.daily_transaction_totals, tx.DAILY_TRANSACTION_TOTALS_SQL),
+    (tx.hourly_transaction_profile, tx.HOURLY_TRANSACTION_PROFILE_SQL),
+    (tx.monthly_account_activity, tx.MONTHLY_ACCOUNT_ACTIVITY_SQL),
+    (tx.running_account_balance, tx.RUNNING_ACCOUNT_BALANCE_SQL),
+])
+def test_calendar_reports_ignore_session_time_zone(spark, sf_small, job, sql):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert_same(job(spark, sf_small), sql, sf_small, rel=1e-7)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
