@@ -46,12 +46,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
     for round_no in range(max_rounds):
         offered = (both.join(labels.select(F.col("node").alias("src"), "label"), "src")
-                   .select(F.col("dst").alias("node"), "label"))
-        best = (labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
+                   .select(F.col("dst").alias("node"), "label",
+                           F.lit(None).cast(labels.schema["label"].dataType).alias("_old")))
+        own = labels.select("node", "label", F.col("label").alias("_old"))
+        best = (own.unionByName(offered).groupBy("node")
+                .agg(F.min("label").alias("label"), F.min("_old").alias("_old"))
                 .checkpoint())
-        changed = (best.join(labels.withColumnRenamed("label", "_old"), "node")
-                   .filter(F.col("label") != F.col("_old")).limit(1).count())
-        labels = best
+        changed = best.filter(F.col("label") < F.col("_old")).limit(1).count()
+        labels = best.select("node", "label")
         log.info("components round %d, changed=%s", round_no + 1, bool(changed))
         if not changed:
             return labels
