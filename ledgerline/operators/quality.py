@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    """Union of frames built with the same columns in the same order."""
+    return reduce(lambda a, b: a.union(b), frames)
 
 
 def null_counts(df: DataFrame) -> list[Column]:
@@ -30,17 +31,20 @@ def quality_check(df: DataFrame, key: str) -> DataFrame:
 
 
 def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per table and column: the table's rows and the column's nulls (long form)."""
+    """Per table and column: the table's rows and the column's nulls (long form).
+
+    One aggregate per table (all columns at once), turned into rows with
+    ``inline``; the tables' aggregates run as one job.
+    """
     frames = []
     for name, df in tables.items():
         wide = df.agg(F.count(F.lit(1)).alias("_rows"),
                       *[F.count_if(F.col(c).isNull()).alias(f"_n{i}")
                         for i, c in enumerate(df.columns)])
-        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("nulls"))
+        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col("_rows").alias("rows"),
+                                   F.col(f"_n{i}").alias("nulls"))
                           for i, c in enumerate(df.columns)])
-        frames.append(wide.select(F.lit(name).alias("table_name"), F.col("_rows").alias("rows"),
-                                  F.inline(pairs))
-                      .select("table_name", "column_name", "rows", "nulls"))
+        frames.append(wide.select(F.lit(name).alias("table_name"), F.inline(pairs)))
     return _union(frames)
 
 

@@ -6,10 +6,17 @@ import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from ledgerline.functions.dates import strict_date, strict_timestamp
-from ledgerline.layouts import BALANCE_COLUMNS, BASIC, DETAILED, ENTITIES, STAGED_AT
+from ledgerline.layouts import (
+    BALANCE_COLUMNS,
+    BALANCE_TABLE_SCHEMA,
+    BASIC,
+    DETAILED,
+    ENTITIES,
+    STAGED_AT,
+)
 from ledgerline.operators import quality
 from ledgerline.operators.cleaning import present, rows_missing
 from ledgerline.plans.curate import (
@@ -34,8 +41,19 @@ RAW_TABLES = (
 )
 
 
+def raw_schemas() -> dict[str, StructType]:
+    """Declared schema of every raw table."""
+    schemas = {s.raw_table: s.schema for s in [*DETAILED.values(), *BASIC.values()]}
+    schemas["balance_target"] = BALANCE_TABLE_SCHEMA
+    schemas["balance_staging"] = StructType(
+        BALANCE_TABLE_SCHEMA.fields + [StructField(STAGED_AT, TimestampType(), True)])
+    return schemas
+
+
 def raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    return {t: spark.read.parquet(raw_table(source_dir, t)) for t in RAW_TABLES}
+    """Every raw table, read with its declared schema (no schema inference)."""
+    schemas = raw_schemas()
+    return {t: spark.read.schema(schemas[t]).parquet(raw_table(source_dir, t)) for t in RAW_TABLES}
 
 
 def check_curated_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
