@@ -22,7 +22,7 @@ from ledgerline.operators import merge
 from ledgerline.operators.cleaning import clean
 from ledgerline.sources.versioned import VersionedTable
 from ledgerline.sources.workspace import Workspace
-from ledgerline.streaming.sinks import run_to_table, run_to_versions
+from ledgerline.streaming.sinks import read_sink, run_to_table, run_to_versions
 from ledgerline.streaming.sources import file_stream
 
 # Transactions of at least this absolute amount raise an alert.
@@ -51,9 +51,9 @@ def stream_curate_transactions(spark: SparkSession, landing_dir: str, once: bool
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Clean arriving transaction files and append them to the curated table."""
     data, checkpoint = _paths(spark, landing_dir, "curated_transactions", workspace)
-    run_to_table(cleaned_transaction_stream(spark, landing_dir, max_files_per_trigger),
-                 data, checkpoint, once=once)
-    return spark.read.parquet(data)
+    rows = cleaned_transaction_stream(spark, landing_dir, max_files_per_trigger)
+    run_to_table(rows, data, checkpoint, once=once)
+    return read_sink(rows, data)
 
 
 def stream_large_transaction_alerts(spark: SparkSession, landing_dir: str, once: bool = True,
@@ -64,7 +64,7 @@ def stream_large_transaction_alerts(spark: SparkSession, landing_dir: str, once:
     alerts = cleaned_transaction_stream(spark, landing_dir, max_files_per_trigger) \
         .filter(F.abs("amount") >= ALERT_AMOUNT)
     run_to_table(alerts, data, checkpoint, once=once)
-    return spark.read.parquet(data)
+    return read_sink(alerts, data)
 
 
 def stream_dedupe_transactions(spark: SparkSession, landing_dir: str, once: bool = True,
@@ -78,7 +78,7 @@ def stream_dedupe_transactions(spark: SparkSession, landing_dir: str, once: bool
     first = cleaned_transaction_stream(spark, landing_dir, max_files_per_trigger) \
         .dropDuplicates(["transaction_id"])
     run_to_table(first, data, checkpoint, once=once)
-    return spark.read.parquet(data)
+    return read_sink(first, data)
 
 
 def stream_daily_totals_watermark(spark: SparkSession, landing_dir: str, once: bool = True,
@@ -99,7 +99,7 @@ def stream_daily_totals_watermark(spark: SparkSession, landing_dir: str, once: b
               .select(utc_day(F.col("w.start")).alias("day"), "type", "tx_count",
                       "total_amount"))
     run_to_table(totals, data, checkpoint, once=once)
-    return spark.read.parquet(data)
+    return read_sink(totals, data)
 
 
 def _merge_totals(current: DataFrame | None, changed: DataFrame, epoch: int) -> DataFrame:

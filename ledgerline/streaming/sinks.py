@@ -16,7 +16,8 @@ def run_to_table(stream: DataFrame, path: str, checkpoint: str, output_mode: str
     """Append a stream to the Parquet table at ``path`` (exactly once per micro-batch).
 
     ``once`` processes everything available and stops (a scheduled run);
-    otherwise the query keeps running and is returned.
+    otherwise the query keeps running and is returned.  Read the table with
+    ``read_sink`` (committed files only).
     """
     writer = (stream.writeStream.format("parquet").outputMode(output_mode)
               .option("checkpointLocation", checkpoint))
@@ -59,3 +60,12 @@ def run_to_versions(stream: DataFrame, store: VersionedTable, checkpoint: str, m
     if once:
         query.awaitTermination()
     return query
+
+
+def read_sink(stream: DataFrame, path: str) -> DataFrame:
+    """The committed rows of a stream's Parquet sink, with the stream's schema.
+
+    The schema is given so that a sink with no committed file yet reads as
+    an empty table.
+    """
+    return stream.sparkSession.read.schema(stream.schema).parquet(path)
