@@ -30,6 +30,17 @@ def quality_check(df: DataFrame, key: str) -> DataFrame:
                   *null_counts(df))
 
 
+def preview(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows, in ascending order of ``order_by`` (nulls last) when given.
+
+    Ordered previews are a top-k: each partition keeps ``n`` rows before
+    they are merged, so the whole table is never sorted.
+    """
+    if not order_by:
+        return df.limit(n)
+    return df.orderBy(*[F.col(c).asc_nulls_last() for c in order_by]).limit(n)
+
+
 def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table and column: the table's rows and the column's nulls (long form).
 

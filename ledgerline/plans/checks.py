@@ -73,8 +73,7 @@ def preview_accounts(spark: SparkSession, source_dir: str, rows: int = 5) -> Dat
     A top-k: each partition keeps its first ``rows`` rows, then they merge.
     """
     accounts = cleaned(spark, source_dir, "accounts")
-    order = [F.col(c).asc_nulls_last() for c in accounts.columns]
-    return accounts.orderBy(*order).limit(rows)
+    return quality.preview(accounts, rows, accounts.columns)
 
 
 def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
