@@ -110,7 +110,9 @@ def loan_default_model(spark: SparkSession, source_dir: str,
         OneHotEncoder(inputCols=["type_index"], outputCols=["type_vec"]),
         VectorAssembler(inputCols=[*numeric, "type_vec"], outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.0, maxIter=100),
+        # Held-out accuracy and training calibration are reached well within 30
+        # iterations; each iteration is one pass over the (persisted) features.
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.0, maxIter=30),
     ])
     model = fit_and_store(pipeline, features.filter(~F.col("held_out")),
                           ws.fresh("models/loan_default"))
