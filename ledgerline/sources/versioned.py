@@ -18,6 +18,7 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ledgerline.sources import fs
 
@@ -33,6 +34,7 @@ class Version:
     info: dict = field(default_factory=dict)
     applied_batches: tuple[str, ...] | None = None
     last_epoch: int | None = None
+    schema: str | None = None
 
 
 def _version(record: dict) -> Version:
@@ -41,7 +43,20 @@ def _version(record: dict) -> Version:
     return Version(record["version"], record["path"], tuple(record.get("batches", ())),
                    epochs, record.get("info", {}),
                    None if applied is None else tuple(applied),
-                   record.get("last_epoch", max(epochs, default=None)))
+                   record.get("last_epoch", max(epochs, default=None)), record.get("schema"))
+
+
+def _nullable(schema: dict) -> dict:
+    """A schema (as JSON) with every field nullable, as Parquet files store it."""
+    if isinstance(schema, dict):
+        out = {k: _nullable(v) for k, v in schema.items()}
+        for flag in ("nullable", "containsNull", "valueContainsNull"):
+            if flag in out:
+                out[flag] = True
+        return out
+    if isinstance(schema, list):
+        return [_nullable(v) for v in schema]
+    return schema
 
 
 class VersionedTable:
@@ -90,11 +105,18 @@ class VersionedTable:
         return None if latest is None else latest.last_epoch
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The table as of ``version`` (default: the latest committed one)."""
+        """The table as of ``version`` (default: the latest committed one).
+
+        The schema recorded at commit is given to the reader, so no job is
+        needed to infer it from the files.
+        """
         chosen = self.latest() if version is None else self._record(version)
         if chosen is None:
             raise FileNotFoundError(f"no committed version under {self.root}")
-        return self.spark.read.parquet(chosen.path)
+        reader = self.spark.read
+        if chosen.schema:
+            reader = reader.schema(StructType.fromJson(json.loads(chosen.schema)))
+        return reader.parquet(chosen.path)
 
     def commit(self, df: DataFrame, batches: list[str] | tuple[str, ...] = (),
                epochs: list[int] | tuple[int, ...] = (), info: dict | None = None,
@@ -116,7 +138,7 @@ class VersionedTable:
                     if e is not None], default=None)
         record = {"version": number, "path": path, "batches": list(batches),
                   "epochs": list(epochs), "info": info or {}, "applied_batches": applied,
-                  "last_epoch": last}
+                  "last_epoch": last, "schema": json.dumps(_nullable(df.schema.jsonValue()))}
         if not fs.write_text_once(self.spark, f"{self._log()}/{number:0{_DIGITS}d}.json",
                                   json.dumps(record, sort_keys=True)):
             raise RuntimeError(f"{self.root}: version {number} was committed by another writer")
