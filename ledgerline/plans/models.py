@@ -117,12 +117,12 @@ def loan_default_model(spark: SparkSession, source_dir: str,
     model = fit_and_store(pipeline, features.filter(~F.col("held_out")),
                           ws.fresh("models/loan_default"))
     path = ws.fresh("scores/loan_default")
-    (model.transform(features).select(
+    scores = model.transform(features).select(
         "loan_id", F.col("label").cast("int").alias("label"),
         vector_to_array("probability")[1].alias("default_probability"), "held_out")
-     .write.parquet(path))
+    scores.write.parquet(path)
     features.unpersist()
-    return spark.read.parquet(path)
+    return spark.read.schema(scores.schema).parquet(path)
 
 
 def customer_features(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -167,10 +167,10 @@ def customer_segments(spark: SparkSession, source_dir: str, k: int = SEGMENTS,
     ])
     model = fit_and_store(pipeline, logged, ws.fresh("models/customer_segments"))
     path = ws.fresh("scores/customer_segments")
-    (model.transform(logged).select("customer_id", F.col("segment").cast("int"), *names)
-     .write.parquet(path))
+    segments = model.transform(logged).select("customer_id", F.col("segment").cast("int"), *names)
+    segments.write.parquet(path)
     logged.unpersist()
-    return spark.read.parquet(path)
+    return spark.read.schema(segments.schema).parquet(path)
 
 
 def transaction_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:

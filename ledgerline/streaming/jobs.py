@@ -17,7 +17,7 @@ from pyspark.sql.types import StructField, StructType, TimestampType
 
 from ledgerline.functions.calendar import utc_day
 from ledgerline.functions.text import normalised_label
-from ledgerline.layouts import BALANCE_COLUMNS, DETAILED, STAGED_AT
+from ledgerline.layouts import BALANCE_COLUMNS, BALANCE_TABLE_SCHEMA, DETAILED, STAGED_AT
 from ledgerline.operators import merge
 from ledgerline.operators.cleaning import clean
 from ledgerline.sources.versioned import VersionedTable
@@ -151,7 +151,8 @@ def stream_balance_upsert(spark: SparkSession, landing_dir: str, once: bool = Tr
     root = ws.stream("balance_upsert")
     store = VersionedTable(spark, f"{root}/table")
     first_load = target if target is not None else \
-        spark.read.parquet(f"{landing_dir.rstrip('/')}/balance_target.parquet")
+        spark.read.schema(BALANCE_TABLE_SCHEMA).parquet(
+            f"{landing_dir.rstrip('/')}/balance_target.parquet")
     staging_schema = StructType(first_load.select(*BALANCE_COLUMNS).schema.fields
                                 + [StructField(STAGED_AT, TimestampType(), True)])
     rows = file_stream(spark, landing_dir, "balance_staging", staging_schema,
@@ -169,7 +170,7 @@ def stream_balance_upsert(spark: SparkSession, landing_dir: str, once: bool = Tr
         latest = store.latest()
         logged = list(latest.info.get("logs", [])) + [folder]
         base = store.read(0)
-        staged = spark.read.parquet(*logged)
+        staged = spark.read.schema(batch.schema).parquet(*logged)
         failing = merge.first_failing_batch(base.drop(VALUES_STAMP), staged, keys, STAGED_AT)
         info = {"logs": logged}
         if failing is None:
