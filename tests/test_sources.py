@@ -119,3 +119,23 @@ def test_exact_decimal_totals(spark):
                                "customer_id string, balance double")
     got = dict(rows_of(customer_totals(df, sum_type="decimal(38,2)")))
     assert str(got["C1"]) == "0.30"
+
+
+def test_curation_from_csv_equals_curation_from_parquet(spark, odd_dir, scratch):
+    from ledgerline.plans.curate import cleaned, curate_tables
+    from ledgerline.sources.csv import write_csv
+    from ledgerline.sources.tables import read_table
+    from ledgerline.sources.workspace import Workspace
+    raw = f"{scratch}/raw"
+    for table in ("bank_accounts", "bank_transactions"):
+        write_csv(spark.read.parquet(f"{odd_dir}/{table}.parquet"), f"{raw}/{table}.csv")
+    ws = Workspace(f"{scratch}/out")
+    report = rows_of(curate_tables(spark, raw, "detailed", ("accounts", "transactions"), ws,
+                                   fmt="csv", preview=0))
+    for entity in ("accounts", "transactions"):
+        got = rows_of(read_table(spark, ws.curated("detailed", entity)))
+        want = rows_of(cleaned(spark, odd_dir, entity))
+        # CSV has no way to tell an empty text from a null: both read back as null.
+        want = [tuple(None if v == "" else v for v in r) for r in want]
+        assert sorted(got, key=str) == sorted(want, key=str)
+    assert {r[0] for r in report} == {"bank_accounts", "bank_transactions"}
