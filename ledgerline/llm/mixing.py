@@ -119,7 +119,7 @@ def _draw_slots(sources: DataFrame, shard_blocks: int, max_repeat: float, seed:
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float], ratio: float = 1.5, max_repeat: float = 2.0,
-                block_words: int = 64, shard_blocks: int = 4096, bucket_rows: int = 50_000, seed: int = 0,
+                block_words: int = 64, shard_blocks: int = 4096, bucket_rows: int = 5_000, seed: int = 0,
                 id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> Mix:
     """Mix ``docs`` so that sources reach their targets (see :func:`source_targets`).
 
@@ -161,7 +161,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], ratio: float = 1.5, m
               .withColumn("from", F.greatest("at", F.col("block") * block_words))
               .withColumn("words", F.least(end, (F.col("block") + 1) * block_words) - F.col("from"))
               .select(*ROW, "source_no", "block", (F.col("from") - F.col("at")).alias("start"), "words"))
-    spans = (pieces.join(_draw_slots(sources, shard_blocks, max_repeat, seed), ["source_no", "block"])
+    # Slots come from a few rows but grow with the corpus: they must not be broadcast.
+    slots = _draw_slots(sources, shard_blocks, max_repeat, seed).hint("merge")
+    spans = (pieces.join(slots, ["source_no", "block"])
              .select(*ROW, "turn", "shard", "slot", "start", "words"))
     return Mix(placed.select(*ROW, "source", "size", "source_size", "target"), spans)
 
