@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import language, mixing, packing, quality, simhash
-from ledgerline.llm.common import table
+from ledgerline.llm.common import kept_result, table
 from ledgerline.sources.workspace import shared_dir
 
 # Short texts are fine to train on; only texts without words are too short here.
@@ -22,14 +22,13 @@ QUALITY = quality.QualityRules(min_words=1)
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, without the lines that fail."""
-    return (quality.judge_quality(docs, QUALITY).filter("kept")
-            .select("row.doc_id", F.col("clean_text").alias("text"), "row.lang", "row.source",
-                    F.length("clean_text").cast("long").alias("n_chars")))
+    return quality.cleaned_documents(docs, QUALITY)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the known languages, with the language found."""
-    found = language.identify_languages(docs).filter("kept").select(F.col("id").alias("doc_id"), "language").distinct()
+    found = (kept_result(language.identify_languages(docs)).filter("kept")
+             .select(F.col("id").alias("doc_id"), "language").distinct())
     return docs.join(found, "doc_id").select("doc_id", "text", F.col("language").alias("lang"), "source", "n_chars")
 
 

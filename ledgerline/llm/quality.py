@@ -113,6 +113,17 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), text_co
             .drop("text"))
 
 
+def cleaned_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """The documents that pass, with their cleaned text: doc_id, text, lang, source and n_chars.
+
+    The verdict picks entries of an array, since a filter would be moved below the measures
+    it rests on, with a copy of their expressions for every use.
+    """
+    made = F.struct("row.doc_id", F.col("clean_text").alias("text"), "row.lang", "row.source",
+                    F.length("clean_text").cast("long").alias("n_chars"))
+    return judge_quality(docs, rules).select(F.inline(F.when(F.col("kept"), F.array(made))))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict of the quality rules for every document."""
     judged = judge_quality(table(spark, folder, "documents"))
