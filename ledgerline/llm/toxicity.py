@@ -56,7 +56,7 @@ def character_grams(words: list[bytes], buckets: int) -> tuple[np.ndarray, np.nd
     joined = np.frombuffer(b"".join(b"<" + w + b">" for w in words), dtype=np.uint8).astype(np.uint32)
     sizes = np.array([len(w) + 2 for w in words])
     owner = np.repeat(np.arange(len(words)), sizes)
-    grams, owners = [], []
+    grams, owners = [np.zeros(0, dtype=np.uint32)], [np.zeros(0, dtype=np.int64)]
     for n in (3, 4, 5):
         if len(joined) < n:
             continue
