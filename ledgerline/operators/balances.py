@@ -3,8 +3,8 @@
 All joins are equi-joins on ``customer_id`` with exact text comparison, so
 null keys never match.  Totals are pre-aggregated (map-side partial sums)
 before any join, so a customer owning a large share of accounts costs one
-row in the shuffle, and the account-to-customer join is left to AQE, which
-splits a skewed key's partition.
+row in the shuffle.  What is joined to the accounts is stored first: both sides
+are then plain shuffles, and adaptive execution can split such a customer.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.sources.workspace import shared_dir
+
 KEY = "customer_id"
 
 ACCOUNT_COLUMNS = ("account_id", "balance", "account_type", "opened_date")
@@ -39,16 +41,6 @@ def customer_totals(accounts: DataFrame, name: str = "total_balance",
     return accounts.groupBy(KEY).agg(F.sum(balance).alias(name))
 
 
-def customer_accounts(accounts: DataFrame, customers: DataFrame) -> DataFrame:
-    """Inner join of accounts to customers; the key comes first, once."""
-    return accounts.join(customers, KEY, "inner")
-
-
-def attach_totals(rows: DataFrame, totals: DataFrame, how: str = "left") -> DataFrame:
-    """Repeat each customer's total on their rows."""
-    return rows.join(totals, KEY, how)
-
-
 def account_balances(accounts: DataFrame, customers: DataFrame) -> DataFrame:
     """Every account joined to its customer, with the total taken before the join.
 
@@ -57,7 +49,8 @@ def account_balances(accounts: DataFrame, customers: DataFrame) -> DataFrame:
     partial aggregation), then the accounts are joined once.
     """
     totals = customer_totals(accounts)
-    owners = customers.join(totals, KEY, "inner")
+    shared_dir(accounts.sparkSession)
+    owners = customers.join(totals, KEY, "inner").checkpoint()
     return accounts.join(owners, KEY, "inner").select(*ACCOUNT_BALANCE_COLUMNS)
 
 
@@ -98,6 +91,7 @@ def balance_snapshot(customers: DataFrame, accounts: DataFrame, as_of: datetime
     totals = totals_after_join(accounts, customers, "total_account_balance")
     one_customer = customers.dropDuplicates([KEY])
     one_account = accounts.dropDuplicates([KEY, "account_id"])
-    joined = (one_customer.join(totals, KEY, "inner")
-              .join(one_account, KEY, "inner"))
+    shared_dir(accounts.sparkSession)
+    owners = one_customer.join(totals, KEY, "inner").checkpoint()
+    joined = owners.join(one_account.checkpoint(), KEY, "inner")
     return stamp(joined, as_of).select(*SNAPSHOT_COLUMNS)

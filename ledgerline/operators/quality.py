@@ -98,16 +98,18 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
 def orphans(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """One row: child rows, child rows whose key is in no parent row, distinct such keys.
 
-    The parent keys are reduced to distinct values (map-side) and joined
-    once; a hot child key is split by AQE's skew handling.
+    Both sides are reduced to one row per key (map-side) before they are joined, so a
+    key with very many child rows counts as one row.
     """
     keys = parent.select(F.col(parent_key).alias("_pk")).filter(F.col("_pk").isNotNull()).distinct()
-    flagged = child.select(F.col(child_key).alias("_ck")).join(
+    counted = child.groupBy(F.col(child_key).alias("_ck")).agg(F.count(F.lit(1)).alias("_n"))
+    flagged = counted.join(
         keys.withColumn("_found", F.lit(True)), F.col("_ck") == F.col("_pk"), "left")
     missing = F.col("_found").isNull()
-    return flagged.agg(F.count(F.lit(1)).alias("child_rows"),
-                       F.count_if(missing).alias("orphan_rows"),
-                       F.count_distinct(F.when(missing, F.col("_ck"))).alias("orphan_ids"))
+    none = F.lit(0).cast("bigint")
+    return flagged.agg(F.coalesce(F.sum("_n"), none).alias("child_rows"),
+                       F.coalesce(F.sum(F.when(missing, F.col("_n"))), none).alias("orphan_rows"),
+                       F.count_if(missing & F.col("_ck").isNotNull()).alias("orphan_ids"))
 
 
 def unioned(frames: list[DataFrame]) -> DataFrame:

@@ -9,9 +9,8 @@ sends the whole group to one task.  These operators split such groups:
   and a small table of segment totals supplies each segment's offset;
 * ranks: rows are first reduced to a histogram of (group, value, count),
   ranks are running totals over that histogram, joined back by value;
-* top-k with ties: each group is split into parts sized by its row count,
-  each part keeps its own top-k, and only those candidates are ranked per
-  group.
+* top-k with ties: a plain rank window with a limit on the rank; Spark keeps the
+  top rows of each task before it shuffles, so a hot group stays small.
 """
 
 from __future__ import annotations
@@ -19,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.sources.workspace import shared_dir
+
 
 def _num_segments(df: DataFrame, segments: int | None) -> int:
     if segments:
@@ -36,8 +37,11 @@ def running_sum(df: DataFrame, group: list[str], order: list[Column], value: str
     since range partitioning sends equal keys to the same partition.
     """
     n = _num_segments(df, segments)
+    # The rows are stored with their segment, since a second evaluation of the range
+    # partitioning could place them differently than the first.
+    shared_dir(df.sparkSession)
     ranged = (df.repartitionByRange(n, *[F.col(g) for g in group], *order)
-              .withColumn("_seg", F.spark_partition_id()))
+              .withColumn("_seg", F.spark_partition_id()).checkpoint())
     local_window = (Window.partitionBy(*group, "_seg").orderBy(*order)
                     .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged.withColumn("_local", F.sum(value).over(local_window))
@@ -56,7 +60,7 @@ def running_sum(df: DataFrame, group: list[str], order: list[Column], value: str
             .select(*df.columns, (F.col("_local") + F.col("_offset")).alias(name)))
 
 
-def dense_rank_desc(df: DataFrame, group: list[str], value: str, name: str = "rank",
+def rank_desc(df: DataFrame, group: list[str], value: str, name: str = "rank",
                     count_name: str | None = None, segments: int | None = None) -> DataFrame:
     """Rank = 1 + rows of the same group with a strictly larger ``value``.
 
@@ -79,42 +83,11 @@ def dense_rank_desc(df: DataFrame, group: list[str], value: str, name: str = "ra
         *df.columns, *[F.col(f"_r_{c}").alias(c) for c in keep[len(group) + 1:]])
 
 
-def top_k_with_ties(df: DataFrame, group: list[str], value: str, k: int, name: str = "rank",
-                    rows_per_part: int = 1_000_000) -> DataFrame:
+def top_k_with_ties(df: DataFrame, group: list[str], value: str, k: int, name: str = "rank") -> DataFrame:
     """Rows whose rank (1 + rows of the group with a strictly larger value) is <= k.
 
-    Each group is split into parts of at most about ``rows_per_part`` rows
-    by a hash of the whole row (the number of parts per group comes from
-    its row count, a partial aggregate); every part keeps its own top k.
-    A row whose rank in the group is <= k also has rank <= k in its part,
-    and the k largest rows of the group are always kept, so ranking the
-    surviving candidates per group gives the exact ranks while no window
-    ever sorts more than one part.
+    An empty ``group`` ranks the whole table.
     """
-    sizes = df.groupBy(*group).agg(
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_part))).alias("_parts"))
-    sizes = sizes.select(*[F.col(g).alias(f"_z_{g}") for g in group], "_parts")
-    salted = (df.join(sizes, [F.col(g).eqNullSafe(F.col(f"_z_{g}")) for g in group], "inner")
-              .select(*df.columns, "_parts")
-              .withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.col("_parts"))))
-    in_part = Window.partitionBy(*group, "_salt").orderBy(F.col(value).desc())
-    candidates = salted.withColumn("_r", F.rank().over(in_part)).filter(F.col("_r") <= k)
     in_group = Window.partitionBy(*group).orderBy(F.col(value).desc())
-    return (candidates.withColumn(name, F.rank().over(in_group).cast("bigint"))
-            .filter(F.col(name) <= k).drop("_salt", "_r", "_parts"))
-
-
-def top_k_overall(df: DataFrame, value: str, k: int, name: str = "rank") -> DataFrame:
-    """Rows whose rank over the whole table (1 + rows with a larger value) is <= k.
-
-    The k-th largest value is found with a top-k (each partition keeps k
-    rows, one scalar reaches the driver), then every row at or above it is
-    kept, so ties at the cut all appear; those rows are ranked with the
-    skew-safe rank.
-    """
-    first = df.select(value).orderBy(F.col(value).desc()).limit(k).agg(F.min(value)).first()
-    cut = None if first is None else first[0]
-    if cut is None:
-        return dense_rank_desc(df.limit(0), [], value, name)
-    kept = df.filter(F.col(value) >= F.lit(cut))
-    return dense_rank_desc(kept, [], value, name)
+    return df.withColumn(name, F.rank().over(in_group).cast("int")).filter(F.col(name) <= k) \
+        .withColumn(name, F.col(name).cast("bigint"))

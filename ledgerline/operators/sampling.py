@@ -15,11 +15,15 @@ def stratified_sample(df: DataFrame, stratum: Column, fractions: float | dict[st
     ``fractions`` is one probability for every stratum or a map from stratum
     to probability (strata not in the map are not sampled).  Identical
     copies are separate rows.  The same seed on the same input files gives
-    the same rows: the random stream is seeded per input partition.
+    the same rows however the files are split into tasks: a row's number is
+    hashed from the seed, its file's name and its place there.  ``df`` must
+    come from files by filters and projections only.
     """
     if isinstance(fractions, dict):
         lookup = F.create_map(*chain.from_iterable((F.lit(k), F.lit(v)) for k, v in fractions.items()))
         p = F.coalesce(lookup[stratum], F.lit(0.0))
     else:
         p = F.lit(float(fractions))
-    return df.withColumn("stratum", stratum).filter(F.rand(seed) < p)
+    place = (F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    drawn = F.pmod(F.xxhash64(F.lit(seed), *place), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    return df.withColumn("stratum", stratum).filter(drawn < p)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.calendar import month_start
 from ledgerline.functions.text import normalised_label
 from ledgerline.operators.balances import customer_totals
-from ledgerline.operators.ranking import dense_rank_desc, top_k_overall
+from ledgerline.operators.ranking import rank_desc, top_k_with_ties
 from ledgerline.plans.curate import CLEAN_ACCOUNTS_SQL, cleaned
 
 # Relative rank accuracy of approximate percentiles (1 / accuracy of the sketch).
@@ -47,7 +47,7 @@ def balance_rank_within_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     rows = accounts(spark, source_dir).select(
         "account_id", normalised_label("account_type").alias("account_type"), "balance")
-    return dense_rank_desc(rows, ["account_type"], "balance", "rank", "type_rows")
+    return rank_desc(rows, ["account_type"], "balance", "rank", "type_rows")
 
 
 def customers_multi_account(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def customers_multi_account(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_customers_by_balance(spark: SparkSession, source_dir: str, k: int = 100) -> DataFrame:
     """Customers ranked by total balance, every customer with rank <= k (ties kept)."""
     totals = customer_totals(accounts(spark, source_dir))
-    return top_k_overall(totals, "total_balance", k).select("customer_id", "total_balance", "rank")
+    return top_k_with_ties(totals, [], "total_balance", k).select("customer_id", "total_balance", "rank")
 
 
 def approx_balance_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:

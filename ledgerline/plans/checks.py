@@ -60,7 +60,7 @@ def check_curated_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality check of the curated accounts table, in one row.
 
     Total rows, rows with a null account id and the null count of every
-    column, from one aggregation; the schema and five sample rows are logged.
+    column, from one aggregation; the schema and five sample rows are printed.
     """
     curated = clean_table(spark, source_dir, "accounts")
     describe(curated, "curated accounts", 5)

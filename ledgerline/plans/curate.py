@@ -41,10 +41,11 @@ def cleaned(spark: SparkSession, source_dir: str, entity: str, layout: str = "de
 
 
 def _curate_one(spark: SparkSession, source_dir: str, entity: str, layout: str,
-                ws: Workspace, fmt: str, preview: int) -> tuple[str, int, int]:
+                ws: Workspace, fmt: str, preview: int, **reading) -> tuple[str, int, int]:
     s = spec(entity, layout)
-    raw = read_raw(spark, source_dir, s, fmt)
-    describe(raw, f"raw {s.raw_table}", preview)
+    raw = read_raw(spark, source_dir, s, fmt, **reading)
+    if preview:
+        describe(raw, f"raw {s.raw_table}", preview)
     seen, kept = Observation(f"read_{layout}_{entity}"), Observation(f"kept_{layout}_{entity}")
     counted = raw.observe(seen, F.count(F.lit(1)).alias("n"))
     out = clean(counted, s).observe(kept, F.count(F.lit(1)).alias("n"))
@@ -52,25 +53,29 @@ def _curate_one(spark: SparkSession, source_dir: str, entity: str, layout: str,
     write_table(out, path)
     rows_read, rows_written = seen.get["n"], kept.get["n"]
     log.info("%s: %d rows read, %d rows written to %s", s.raw_table, rows_read, rows_written, path)
-    describe(read_table(spark, path), f"curated {s.raw_table}", preview)
+    if preview:
+        describe(read_table(spark, path), f"curated {s.raw_table}", preview)
     return s.raw_table, rows_read, rows_written
 
 
 def curate_tables(spark: SparkSession, source_dir: str, layout: str = "detailed",
                   entities: tuple[str, ...] = ENTITIES, workspace: Workspace | None = None,
-                  fmt: str = "parquet", preview: int = 5) -> DataFrame:
+                  fmt: str = "parquet", preview: int = 5, check_header: bool = True,
+                  multiline: bool = False) -> DataFrame:
     """Clean and store the given tables of a layout; one report row per table.
 
     The tables are independent, so their write jobs are submitted together
     and share the cluster.  Previews (schema and first rows before and after
-    cleaning) are logged at INFO level.
+    cleaning) are printed.  CSV files whose header is not the layout's are refused
+    unless ``check_header`` is off.
     """
     if layout not in LAYOUTS:
         raise ValueError(f"unknown layout {layout!r}")
     ws = workspace or Workspace.for_source(spark, source_dir)
     with ThreadPoolExecutor(max_workers=len(entities)) as pool:
         results = list(pool.map(
-            lambda e: _curate_one(spark, source_dir, e, layout, ws, fmt, preview), entities))
+            lambda e: _curate_one(spark, source_dir, e, layout, ws, fmt, preview,
+                                  check_header=check_header, multiline=multiline), entities))
     return spark.createDataFrame(results, CURATE_REPORT_SCHEMA)
 
 

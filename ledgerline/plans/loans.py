@@ -164,7 +164,7 @@ def amortization_schedule(loans_df: DataFrame) -> DataFrame:
 
     With A the amount, n the term, r the monthly rate (annual percent / 1200)
     and P = A r / (1 - (1 + r)^-n) (A / n when r = 0), the balance after k
-    payments has the closed form A (1+r)^k - P ((1+r)^k - 1) / r, so each
+    payments is what the remaining ones are worth, P (1 - (1+r)^-(n-k)) / r, so each
     month is computed independently after ``sequence`` + ``explode`` spread
     the months of a loan over rows.
     """
@@ -175,9 +175,9 @@ def amortization_schedule(loans_df: DataFrame) -> DataFrame:
     months = base.withColumn("month", F.explode(F.sequence(F.lit(1), F.col("_n"))))
 
     def remaining_after(k):
-        growth = F.pow(1 + F.col("_r"), k)
+        worth = 1 - F.pow(1 + F.col("_r"), k - F.col("_n"))
         return F.when(F.col("_r") == 0, F.col("_a") - k * F.col("payment")).otherwise(
-            F.col("_a") * growth - F.col("payment") * (growth - 1) / F.col("_r"))
+            F.col("payment") * worth / F.col("_r"))
 
     before = remaining_after(F.col("month") - 1)
     interest = before * F.col("_r")

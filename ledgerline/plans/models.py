@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.text import normalised_label
 from ledgerline.plans.curate import cleaned
-from ledgerline.sources.workspace import Workspace
+from ledgerline.sources.workspace import Workspace, shared_dir
 
 # Payment statuses whose shares describe a loan's repayment history.
 PAYMENT_STATUSES = ("completed", "late", "missed", "pending", "failed")
@@ -27,8 +27,6 @@ PAYMENT_STATUSES = ("completed", "late", "missed", "pending", "failed")
 SEGMENTS = 4
 # An amount this many standard deviations from its account's mean is flagged.
 ANOMALY_Z = 4.0
-# Accounts need this many transactions before their amounts are scored.
-ANOMALY_MIN_ROWS = 5
 
 
 def fit_and_store(pipeline: Pipeline, training: DataFrame, folder: str) -> PipelineModel:
@@ -110,9 +108,7 @@ def loan_default_model(spark: SparkSession, source_dir: str,
         OneHotEncoder(inputCols=["type_index"], outputCols=["type_vec"]),
         VectorAssembler(inputCols=[*numeric, "type_vec"], outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features"),
-        # Held-out accuracy and training calibration are reached well within 30
-        # iterations; each iteration is one pass over the (persisted) features.
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.0, maxIter=30),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.0),
     ])
     model = fit_and_store(pipeline, features.filter(~F.col("held_out")),
                           ws.fresh("models/loan_default"))
@@ -176,19 +172,20 @@ def customer_segments(spark: SparkSession, source_dir: str, k: int = SEGMENTS,
 def transaction_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """How unusual each transaction's amount is for its account (absolute z-score).
 
-    Account statistics are partial aggregates (one row per account after the
-    shuffle), joined back to every transaction.
+    Account statistics are partial aggregates.  They are stored before they are joined back
+    to every transaction, so that both sides are plain shuffles and adaptive execution can
+    split a busy account.  Where an account's amounts don't vary, the score is 0.
     """
+    shared_dir(spark)
     rows = cleaned(spark, source_dir, "transactions")
     amount = _finite(F.col("amount"))
     stats = rows.groupBy("account_id").agg(
         F.count(amount).alias("account_rows"), F.avg(amount).alias("account_mean"),
-        F.stddev_samp(amount).alias("account_std"))
+        F.stddev_samp(amount).alias("account_std")).checkpoint()
     z = (F.col("amount") - F.col("account_mean")) / F.col("account_std")
-    scored = (F.col("account_rows") >= ANOMALY_MIN_ROWS) & (F.col("account_std") > 0) \
-        & amount.isNotNull()
+    score = F.when(F.col("account_std") > 0, F.abs(z)).otherwise(0.0)
     return (rows.join(stats, "account_id")
             .select("transaction_id", "account_id", "transaction_date", "amount", "account_rows",
                     "account_mean", "account_std",
-                    F.when(scored, F.abs(z)).alias("anomaly_score"))
+                    F.when(amount.isNotNull(), score).alias("anomaly_score"))
             .withColumn("is_anomaly", F.coalesce(F.col("anomaly_score") >= ANOMALY_Z, F.lit(False))))

@@ -39,14 +39,14 @@ class HeaderMismatch(ValueError):
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType,
-             check_header: bool = False, multiline: bool = True) -> DataFrame:
+             check_header: bool = False, multiline: bool = False) -> DataFrame:
     """Read CSV text at ``path`` with ``schema``, fields bound by position.
 
     ``check_header=True`` makes every file's header be compared with the
     schema's names, in order, and the read fail on a difference, which guards
     against reading one layout's file with the other layout's schema.
-    ``multiline=False`` lets Spark split large files when no quoted field
-    holds a line break.
+    ``multiline=True`` allows line breaks in quoted fields; each file is then
+    read by one task, while Spark splits large files otherwise.
     """
     options = dict(CSV_OPTIONS)
     options["multiLine"] = "true" if multiline else "false"

@@ -7,16 +7,12 @@ read with the schema declared up front; nothing is inferred.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.layouts import TableSpec
 from ledgerline.sources.csv import read_csv
 from ledgerline.sources.versioned import VersionedTable
 
-log = logging.getLogger(__name__)
-
 
 def raw_table(root: str, name: str) -> str:
     """Location of a raw extract named ``name`` under ``root``."""
@@ -24,16 +20,16 @@ def raw_table(root: str, name: str) -> str:
 
 
 def read_raw(spark: SparkSession, root: str, spec: TableSpec, fmt: str = "parquet",
-             check_header: bool = False) -> DataFrame:
+             check_header: bool = False, multiline: bool = False) -> DataFrame:
     """Read the raw extract of ``spec`` from ``root`` with its declared schema.
 
     ``fmt='csv'`` reads ``<root>/<raw_table>.csv`` (a file or folder of files)
     by position; ``check_header`` refuses a file whose header names differ
-    from the layout.  Parquet extracts are read by column name.
+    from the layout, and ``multiline`` allows line breaks in quoted fields.  Parquet extracts are read by column name.
     """
     if fmt == "csv":
         return read_csv(spark, f"{root.rstrip('/')}/{spec.raw_table}.csv", spec.schema,
-                        check_header=check_header)
+                        check_header=check_header, multiline=multiline)
     if fmt != "parquet":
         raise ValueError(f"unsupported raw format {fmt!r}")
     return spark.read.schema(spec.schema).parquet(raw_table(root, spec.raw_table))
@@ -55,10 +51,7 @@ def write_table(df: DataFrame, path: str) -> None:
 
 
 def describe(df: DataFrame, label: str, rows: int = 5) -> None:
-    """Log the schema and the first ``rows`` rows of a table (a small job)."""
-    if not log.isEnabledFor(logging.INFO):
-        return
-    log.info("%s schema: %s", label, df.schema.simpleString())
-    if rows > 0:
-        for row in df.limit(rows).collect():
-            log.info("%s row: %s", label, row)
+    """Print the schema and the first ``rows`` rows of a table (a small job)."""
+    print(f"{label}: {df.schema.simpleString()}")
+    for row in df.limit(rows).collect() if rows else []:
+        print(f"{label}: {row}")

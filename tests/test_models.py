@@ -41,9 +41,13 @@ def test_anomaly_scores_are_account_z_scores(spark, odd_dir):
             by_account.setdefault(r[1], []).append(r[3])
     for r in rows:
         amounts = by_account.get(r[1], [])
-        if r[7] is None:
+        if r[3] is None or not math.isfinite(r[3]):
+            assert r[7] is None
             continue
         n = len(amounts)
+        if len(set(amounts)) == 1:
+            assert abs(r[7]) < 1
+            continue
         mean = sum(amounts) / n
         std = math.sqrt(sum((a - mean) ** 2 for a in amounts) / (n - 1))
         assert math.isclose(r[7], abs(r[3] - mean) / std, rel_tol=1e-6, abs_tol=1e-9)

@@ -71,11 +71,11 @@ def test_audit_sample_is_reproducible_and_within_bounds(spark, sf_small):
         assert abs(kept.get(s, 0) - 0.01 * n) <= 3 * math.sqrt(0.0099 * n) + 1
 
 
-def test_top_k_split_into_small_parts_is_exact(spark, odd_dir):
+def test_top_k_keeps_ties(spark, odd_dir):
     from ledgerline.operators.ranking import top_k_with_ties
     rows = tx.transactions(spark, odd_dir).select("account_id", "transaction_id",
                                                   "transaction_date", "amount")
-    got = rows_of(top_k_with_ties(rows, ["account_id"], "amount", 3, rows_per_part=7))
+    got = rows_of(top_k_with_ties(rows, ["account_id"], "amount", 3))
     want = duck(odd_dir).execute(tx.TOP_TRANSACTIONS_PER_ACCOUNT_SQL).fetchall()
     assert sorted(got, key=str) == sorted([tuple(r) for r in want], key=str)
 
