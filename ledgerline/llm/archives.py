@@ -34,8 +34,6 @@ ARC_FIELDS = {
 ARC_RECORD = ("file string, offset long, version string, url string, ip string, date string, content_type string, "
               "http string, payload binary")
 
-FILE_BYTES = 64 << 20
-
 
 def split_http(block: bytes) -> tuple[bytes, bytes]:
     """HTTP headers (with the empty line) and payload of a captured response."""
@@ -143,11 +141,9 @@ def _record_text() -> Column:
     return F.concat(head.cast("binary"), http, body, F.lit(b"\r\n\r")).cast("string")
 
 
-def write_warc(records: DataFrame, path: str, file_bytes: int = FILE_BYTES) -> None:
-    """Write records (see :func:`to_warc`) as gzipped WARC files of about ``file_bytes`` before compression."""
-    total = records.agg(F.sum("payload_bytes")).first()[0] or 0
-    (records.select(_record_text().alias("value")).repartition(int(total // file_bytes) + 1)
-     .write.option("compression", "gzip").text(path))
+def write_warc(records: DataFrame, path: str) -> None:
+    """Write records (see :func:`to_warc`) as gzipped WARC files, one for each task."""
+    records.select(_record_text().alias("value")).write.option("compression", "gzip").text(path)
 
 
 def parse_warc(stream: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes]]:
