@@ -35,6 +35,7 @@ class Version:
     applied_batches: tuple[str, ...] | None = None
     last_epoch: int | None = None
     schema: str | None = None
+    digests: dict = field(default_factory=dict)
 
 
 def _version(record: dict) -> Version:
@@ -43,7 +44,8 @@ def _version(record: dict) -> Version:
     return Version(record["version"], record["path"], tuple(record.get("batches", ())),
                    epochs, record.get("info", {}),
                    None if applied is None else tuple(applied),
-                   record.get("last_epoch", max(epochs, default=None)), record.get("schema"))
+                   record.get("last_epoch", max(epochs, default=None)), record.get("schema"),
+                   record.get("digests", {}))
 
 
 def _nullable(schema: dict) -> dict:
@@ -120,9 +122,12 @@ class VersionedTable:
 
     def commit(self, df: DataFrame, batches: list[str] | tuple[str, ...] = (),
                epochs: list[int] | tuple[int, ...] = (), info: dict | None = None,
-               expected: int | None = None) -> Version:
+               expected: int | None = None, digests: dict[str, str] | None = None) -> Version:
         """Write ``df`` as the next version and publish it.
 
+        ``digests`` names every batch that the version holds, each with a digest of its
+        rows; by default it holds the latest version's batches and ``batches``.
+
         ``expected`` is the version the caller read from; if another writer
         committed meanwhile the commit fails instead of losing its work.
         The data folder is fresh for every attempt, so nothing is deleted.
@@ -134,11 +139,13 @@ class VersionedTable:
         path = f"{self.root}/v/{number:0{_DIGITS}d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
         applied = sorted(self.applied_batches()) + list(batches) if current else list(batches)
+        if digests is not None:
+            applied = sorted(digests)
         last = max([e for e in ([current.last_epoch] if current else []) + list(epochs)
                     if e is not None], default=None)
         record = {"version": number, "path": path, "batches": list(batches),
                   "epochs": list(epochs), "info": info or {}, "applied_batches": applied,
-                  "last_epoch": last, "schema": json.dumps(_nullable(df.schema.jsonValue()))}
+                  "last_epoch": last, "digests": digests or {}, "schema": json.dumps(_nullable(df.schema.jsonValue()))}
         if not fs.write_text_once(self.spark, f"{self._log()}/{number:0{_DIGITS}d}.json",
                                   json.dumps(record, sort_keys=True)):
             raise RuntimeError(f"{self.root}: version {number} was committed by another writer")
