@@ -143,7 +143,9 @@ def stream_balance_upsert(spark: SparkSession, landing_dir: str, once: bool = Tr
       table version), so when a batch turns out to fail (several of its rows
       for a key the table holds) after later batches were applied, the table
       is rebuilt from its first version and the logged rows before that
-      batch; rows of the failing batch and later ones are not applied.
+      batch; rows of the failing batch and later ones are not applied.  It is
+      rebuilt too when more rows of a new customer's first batch arrive, since
+      every copy in that batch is a row of its own.
 
     The first version is the target extract in the same folder (or ``target``).
     """
@@ -163,6 +165,12 @@ def stream_balance_upsert(spark: SparkSession, landing_dir: str, once: bool = Tr
                      .withColumn(VALUES_STAMP, F.lit(None).cast("timestamp")),
                      info={"created_from": "base"}, expected=-1)
 
+    def adds_copies(base: DataFrame, earlier: DataFrame, batch: DataFrame) -> bool:
+        """Whether ``batch`` has more rows of a new customer's first batch, or of one before it."""
+        first = earlier.groupBy(*keys).agg(F.min(STAGED_AT).alias("_first"))
+        more = batch.join(first, keys).filter(F.col(STAGED_AT) <= F.col("_first"))
+        return not more.join(base.select(*keys), keys, "left_anti").isEmpty()
+
     def merge_batch(current: DataFrame | None, batch: DataFrame, epoch: int):
         batch = batch.select(*BALANCE_COLUMNS, STAGED_AT)
         folder = f"{root}/staged/{epoch:09d}-{uuid.uuid4().hex[:8]}"
@@ -174,14 +182,15 @@ def stream_balance_upsert(spark: SparkSession, landing_dir: str, once: bool = Tr
         failing = merge.first_failing_batch(base.drop(VALUES_STAMP), staged, keys, STAGED_AT)
         info = {"logs": logged}
         if failing is None:
-            return merge.apply_batches(current, batch, keys, STAGED_AT, stamp=VALUES_STAMP), info
-        info["failing_batch"] = str(failing)
-        newest = current.agg(F.max(VALUES_STAMP)).first()[0]
-        if newest is not None and newest >= failing:
-            before = staged.filter(F.col(STAGED_AT) < F.lit(failing))
-            return merge.apply_batches(base, before, keys, STAGED_AT, stamp=VALUES_STAMP), info
-        before = batch.filter(F.col(STAGED_AT) < F.lit(failing))
-        return merge.apply_batches(current, before, keys, STAGED_AT, stamp=VALUES_STAMP), info
+            rebuild = len(logged) > 1 and adds_copies(
+                base, spark.read.schema(batch.schema).parquet(*logged[:-1]), batch)
+        else:
+            info["failing_batch"] = str(failing)
+            staged, batch = (df.filter(F.col(STAGED_AT) < F.lit(failing)) for df in (staged, batch))
+            rebuild = True
+        if rebuild:
+            return merge.apply_batches(base, staged, keys, STAGED_AT, stamp=VALUES_STAMP), info
+        return merge.apply_batches(current, batch, keys, STAGED_AT, stamp=VALUES_STAMP), info
 
     run_to_versions(rows, store, f"{root}/checkpoint", merge_batch, once=once)
     return store.read().select(*BALANCE_COLUMNS)

@@ -121,3 +121,15 @@ def test_balance_stream_with_a_failing_batch_equals_daily_upsert(spark, odd_dir,
         got = jobs.stream_balance_upsert(spark, landing, workspace=ws, max_files_per_trigger=1)
     want = upsert.daily_balance_upsert(spark, odd_dir)
     same_rows(rows_of(got), rows_of(want))
+
+
+def test_new_customer_twice_in_a_batch_of_two_files(spark, sf_tiny, scratch):
+    staged = pq.read_table(f"{sf_tiny}/balance_staging.parquet").slice(0, 1)
+    # A made-up customer for the test.
+    at = staged.column_names.index("customer_id")
+    staged = staged.set_column(at, staged.schema.field(at), [["new-customer"]])
+    for part in (1, 2):
+        pq.write_table(staged, f"{scratch}/balance_staging-{part}.parquet")
+    pq.write_table(pq.read_table(f"{sf_tiny}/balance_target.parquet"), f"{scratch}/balance_target.parquet")
+    got = jobs.stream_balance_upsert(spark, scratch, workspace=Workspace(f"{scratch}/ws"), max_files_per_trigger=1)
+    assert got.filter("customer_id = 'new-customer'").count() == 2
