@@ -17,6 +17,8 @@ AGE_ON = date(2026, 1, 1)
 # Age bands: (label, lowest age, highest age); the last band is open-ended.
 AGE_BANDS = (("under_25", 0, 24), ("25_34", 25, 34), ("35_44", 35, 44), ("45_54", 45, 54),
              ("55_64", 55, 64), ("65_plus", 65, None))
+# Deposits protected per person.
+PROTECTED = 250000.0
 
 
 def full_years(born, on: date):
@@ -75,6 +77,25 @@ def customer_entity_resolution(spark: SparkSession, source_dir: str) -> DataFram
                     "cluster_size"))
 
 
+def single_customer_view(spark: SparkSession, source_dir: str, limit: float = PROTECTED) -> DataFrame:
+    """What the bank holds for each person across all their customer ids, split at ``limit``.
+
+    An account listed several times counts once per person, with its largest balance;
+    overdrawn accounts add nothing.  The ids' clusters are stored before accounts are
+    joined, so that adaptive execution can split a customer with very many accounts.
+    """
+    people = customer_entity_resolution(spark, source_dir).checkpoint()
+    held = cleaned(spark, source_dir, "accounts").filter(F.abs("balance") < float("inf"))
+    accounts = (held.select("customer_id", "account_id", "balance").join(people, "customer_id")
+                .groupBy("cluster_id", "account_id")
+                .agg(F.max("balance").alias("balance"), F.first("cluster_size").alias("customer_ids")))
+    return (accounts.groupBy("cluster_id")
+            .agg(F.first("customer_ids").alias("customer_ids"), F.count(F.lit(1)).alias("accounts"),
+                 F.sum(F.greatest("balance", F.lit(0.0))).alias("deposits"))
+            .withColumn("protected", F.least("deposits", F.lit(limit)))
+            .withColumn("unprotected", F.col("deposits") - F.col("protected")))
+
+
 _WS = "' \t\n\r\f\v'"
 
 CUSTOMER_AGE_BANDS_SQL = f"""

@@ -10,6 +10,7 @@ stops, as a scheduled run does, and returns the table it maintains; with
 from __future__ import annotations
 
 import uuid
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from ledgerline.functions.text import normalised_label
 from ledgerline.layouts import BALANCE_COLUMNS, BALANCE_TABLE_SCHEMA, DETAILED, STAGED_AT
 from ledgerline.operators import merge
 from ledgerline.operators.cleaning import clean
+from ledgerline.operators.ranking import running_sum
+from ledgerline.plans.statements import OPENED_AT, movements, starting_balances
 from ledgerline.sources.versioned import VersionedTable
 from ledgerline.sources.workspace import Workspace
 from ledgerline.streaming.sinks import read_sink, run_to_table, run_to_versions
@@ -127,6 +130,42 @@ def stream_account_totals(spark: SparkSession, landing_dir: str, once: bool = Tr
     return store.read()
 
 
+def stream_account_balance_alerts(spark: SparkSession, landing_dir: str, once: bool = True,
+                                  workspace: Workspace | None = None,
+                                  max_files_per_trigger: int | None = None,
+                                  starts: DataFrame | None = None) -> DataFrame:
+    """Every moment at which an account's running balance falls below zero.
+
+    The stored table holds each account's net movement and running total per moment; its
+    first version holds the starting balances (``starts``, or the extract in the same
+    folder), dated just before any movement.  Each micro-batch's moments replace their earlier
+    sums and totals are carried forward anew, so late transactions add, change or withdraw alerts.
+    """
+    ws = workspace or Workspace.for_source(spark, landing_dir)
+    root = ws.stream("account_balance_alerts")
+    store = VersionedTable(spark, f"{root}/table")
+    moment = ["account_id", "transaction_date"]
+    if store.latest() is None:
+        starts = starting_balances(spark, landing_dir) if starts is None else starts
+        before = F.lit(OPENED_AT - timedelta(microseconds=1)).cast("timestamp")
+        store.commit(starts.select("account_id", before.alias("transaction_date"), F.col("start").alias("net"),
+                                   F.col("start").alias("total")), expected=-1)
+    nets = (movements(cleaned_transaction_stream(spark, landing_dir, max_files_per_trigger))
+            .groupBy(*moment).agg(F.sum(F.col("money_in") - F.col("money_out")).alias("net")))
+
+    def carry_forward(current: DataFrame, changed: DataFrame, epoch: int) -> DataFrame:
+        both = (current.select(*moment, "net", F.lit(0).alias("turn"))
+                .unionByName(changed.select(*moment, "net", F.lit(1).alias("turn"))))
+        return running_sum(both.groupBy(*moment).agg(F.max_by("net", "turn").alias("net")),
+                           ["account_id"], [F.col("transaction_date")], "net", "total")
+
+    run_to_versions(nets, store, f"{root}/checkpoint", carry_forward, output_mode="update", once=once)
+    balances = store.read().select(*moment, F.round(F.col("total") - F.col("net"), 2).alias("balance_before"),
+                                   F.round("total", 2).alias("balance"))
+    return balances.filter((F.col("transaction_date") >= F.lit(OPENED_AT))
+                           & (F.col("balance") < 0) & (F.col("balance_before") >= 0))
+
+
 def stream_balance_upsert(spark: SparkSession, landing_dir: str, once: bool = True,
                           workspace: Workspace | None = None,
                           max_files_per_trigger: int | None = None,

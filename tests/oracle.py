@@ -8,7 +8,7 @@ import duckdb
 
 TABLES = ("bank_customers", "bank_accounts", "bank_loans", "loan_payments", "bank_transactions",
           "basic_customers", "basic_accounts", "basic_loans", "basic_loan_payments",
-          "basic_transactions", "balance_target", "balance_staging")
+          "basic_transactions", "balance_target", "balance_staging", "account_opening_balances")
 
 
 def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:
