@@ -40,10 +40,10 @@ def cleaned(spark: SparkSession, source_dir: str, entity: str, layout: str = "de
     return clean(read_raw(spark, source_dir, s, fmt), s)
 
 
-def _curate_one(spark: SparkSession, source_dir: str, entity: str, layout: str,
-                ws: Workspace, fmt: str, preview: int, **reading) -> tuple[str, int, int]:
+def store_curated(spark: SparkSession, raw: DataFrame, entity: str, layout: str, ws: Workspace,
+                  preview: int) -> tuple[int, int]:
+    """Clean ``raw`` and replace the entity's curated table; rows read and rows written."""
     s = spec(entity, layout)
-    raw = read_raw(spark, source_dir, s, fmt, **reading)
     if preview:
         describe(raw, f"raw {s.raw_table}", preview)
     seen, kept = Observation(f"read_{layout}_{entity}"), Observation(f"kept_{layout}_{entity}")
@@ -55,7 +55,14 @@ def _curate_one(spark: SparkSession, source_dir: str, entity: str, layout: str,
     log.info("%s: %d rows read, %d rows written to %s", s.raw_table, rows_read, rows_written, path)
     if preview:
         describe(read_table(spark, path), f"curated {s.raw_table}", preview)
-    return s.raw_table, rows_read, rows_written
+    return rows_read, rows_written
+
+
+def _curate_one(spark: SparkSession, source_dir: str, entity: str, layout: str,
+                ws: Workspace, fmt: str, preview: int, **reading) -> tuple[str, int, int]:
+    s = spec(entity, layout)
+    raw = read_raw(spark, source_dir, s, fmt, **reading)
+    return s.raw_table, *store_curated(spark, raw, entity, layout, ws, preview)
 
 
 def curate_tables(spark: SparkSession, source_dir: str, layout: str = "detailed",

@@ -17,11 +17,6 @@ def _path(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _path(spark, path)
-    return bool(fs.exists(p))
-
-
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty if it is missing)."""
     fs, p = _path(spark, path)

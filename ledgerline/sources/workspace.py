@@ -77,9 +77,6 @@ class Workspace:
     def stream(self, name: str) -> str:
         return f"{self.root}/streams/{name}"
 
-    def scratch(self, name: str) -> str:
-        return f"{self.root}/scratch/{name}"
-
     def fresh(self, name: str) -> str:
         """A new folder below ``name`` for one run's output (earlier runs' are kept)."""
         stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
