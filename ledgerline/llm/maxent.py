@@ -1,24 +1,26 @@
-"""Language-model scores from a hashed maximum-entropy model.
+"""Language-model scores from a maximum-entropy model over hashed features.
 
 The probability of a word is factored: that of its class after the words before, times
 that of the word within its class.  Classes are the most frequent words and, for the
-others, their endings.  A softmax over classes adds up weights found by hashing the
-last word, the last two words, and the word before the last (a skip).  Within a class,
-words are as likely as their counts in the whole training corpus say.
-
-Three passes over whole texts learn and apply this.  The first counts which classes
-follow which features, in all training texts, and gives the softmax its first weights.
-Gradient updates then run on several parts of a bounded sample at once and are averaged.
-Last, texts are scored in chunks: a chunk sends its distinct words once, gets their
-corpus counts back, and scores its texts in sparse numpy batches.
+others, their endings.  A softmax over classes adds up the weights of three features: the
+last word, the last two words, and the word before the last (a skip).  Within a class, a
+word is as likely as its counts after the last word say, smoothed by its counts in the
+whole training corpus.
+
+Every distinct feature of the corpus has weights of its own, for the classes seen after it.
+They form a table spread over shards.  Texts are dealt into chunks; a chunk asks each shard
+for the features that it holds and works on them as one array.  First, chunks send their
+counts, which give the weights to start from.  In each round, every chunk then makes
+gradient updates over all its training texts, and shards average what the chunks send back.
+Last, chunks score their texts.  Both chunks and shards are of bounded size, so their
+number grows with the corpus.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from math import log
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -33,30 +35,30 @@ END = b" "  # closes every text; no word can be a blank
 
 @dataclass(frozen=True)
 class MaxentSettings:
-    """Sizes of the model.  ``sample_rows`` bounds the texts (expected number) for the
-    frequent words and the gradient updates; counts always cover all training texts."""
+    """Sizes of the model and of the parts that it is learned in."""
 
     classes: int = 48
     frequent: int = 15
-    buckets: int = 1 << 13       # weights' rows for each kind of feature
-    sample_rows: int = 1600
-    parts: int = 8
     rounds: int = 2
     batch: int = 4096
     rate: float = 0.2
-    chunk_rows: int = 4000
+    prior: float = 10.0          # places for which the usual shares of classes and words count
+    chunk_rows: int = 1000
+    shard_chunks: int = 8        # a shard holds about as many features as so many chunks
 
 
 @dataclass(frozen=True)
-class Maxent:
-    settings: MaxentSettings
+class Vocabulary:
+    """The frequent words with their classes, and each class's training tokens and distinct words."""
+
     frequent: dict[bytes, int]
-    bias: np.ndarray
-    weights: np.ndarray          # (kinds * buckets, classes)
+    tokens: np.ndarray
+    distinct: np.ndarray
 
 
 KINDS = 3
-TOKENS, DISTINCT = -1, -2        # mark rows of sums among the rows of texts
+SHARES = np.array([0.5, 0.4, 0.4])   # kinds of features overlap, so each gets part of the say
+MESSAGE = "chunk int, shard int, n_keys int, n_entries int, keys binary, entries binary, n binary, weights binary"
 
 
 def text_words(text: str | None) -> list[bytes]:
@@ -79,120 +81,192 @@ class Batch:
     words: list[bytes]
     numbers: np.ndarray
     sizes: np.ndarray
-    features: np.ndarray         # (places, KINDS) rows of the weights
+    keys: np.ndarray             # distinct features in order; the last two bits are the kind
+    features: np.ndarray         # (places, KINDS) positions in keys
 
 
-def as_batch(texts: list[str | None], buckets: int) -> Batch:
+def as_batch(texts: list[str | None]) -> Batch:
     split = [text_words(t) for t in texts]
     sizes = np.array([len(t) for t in split])
     numbers, words = pd.factorize(np.array([w for t in split for w in t], dtype=object))
     words = list(words)
-    code = np.array([xxhash.xxh32_intdigest(w) for w in words], dtype=np.uint32)[numbers]
+    code = np.array([xxhash.xxh64_intdigest(w) for w in words], dtype=np.uint64)[numbers]
     first = np.cumsum(sizes) - sizes
     last, before = np.roll(code, 1), np.roll(code, 2)
     last[first] = before[first] = 0                      # nothing comes before a text
     before[np.minimum(first + 1, len(code) - 1)[sizes > 1]] = 0
-    mixed = (last, last * np.uint32(0x9E3779B1) ^ before, before * np.uint32(0x85EBCA77))
-    rows = [(m ^ (m >> np.uint32(15))) % np.uint32(buckets) + kind * buckets for kind, m in enumerate(mixed)]
-    return Batch(words, numbers, sizes, np.stack(rows, axis=1).astype(np.int64))
+    both = (last ^ (before >> np.uint64(29)) ^ before * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xC2B2AE3D27D4EB4F)
+    mixed = np.stack([last, both ^ (both >> np.uint64(32)), before], axis=1)
+    mixed = (mixed & ~np.uint64(3)) | np.arange(KINDS, dtype=np.uint64)
+    at, keys = pd.factorize(mixed.ravel())
+    order = np.argsort(keys)
+    place = np.empty(len(keys), dtype=np.int32)
+    place[order] = np.arange(len(keys), dtype=np.int32)
+    return Batch(words, numbers, sizes, keys[order], place[at].reshape(-1, KINDS))
+
+
+def packed(values: np.ndarray) -> bytes:
+    """Whole numbers by byte planes, without the highest ones if those are all zero."""
+    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T
+    return planes[:(int(values.max(initial=1)).bit_length() + 7) // 8].tobytes()
+
+
+def unpacked(data: bytes, size: int) -> np.ndarray:
+    planes = np.zeros((size, 8), dtype=np.uint8)
+    if size:
+        given = np.frombuffer(data, dtype=np.uint8).reshape(-1, size)
+        planes[:, :len(given)] = given.T
+    return planes.view("<u8").ravel()
 
 
-def class_log_probabilities(model: Maxent, features: np.ndarray) -> np.ndarray:
-    scores = model.weights[features[:, 0]]
+def steps(ordered: np.ndarray) -> np.ndarray:
+    """Differences of ascending numbers, which pack well; cumsum() turns them back."""
+    return np.diff(ordered.astype(np.uint64), prepend=np.uint64(0))
+
+
+def class_scores(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Scores of the classes at every place, the highest one being zero."""
+    scores = weights[features[:, 0]]
     for kind in range(1, KINDS):
-        scores += model.weights[features[:, kind]]
-    scores += model.bias
+        scores += weights[features[:, kind]]
+    scores += bias
     scores -= scores.max(1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(1, keepdims=True))
+    return scores
 
 
-def first_weights(counts: np.ndarray, frequent: dict[bytes, int], settings: MaxentSettings) -> Maxent:
-    """Weights from how often each class follows each feature, compared with all classes.
+def descend(weights: np.ndarray, seen: np.ndarray, trust: np.ndarray, bias: np.ndarray, features: np.ndarray,
+            classes: np.ndarray, settings: MaxentSettings) -> None:
+    """Gradient steps over all places given, on the weights of ``seen`` pairs of feature and class.
 
-    ``counts`` is (KINDS * buckets, classes).  Kinds overlap, so each gets part of the say.
+    ``trust`` is below one for rare features, which stay nearer to what their counts say.
     """
-    total = counts[:settings.buckets].sum(0) + 1.0
-    usual = total / total.sum()
-    seen = counts.sum(1, keepdims=True)
-    weights = np.log((counts + 10 * usual) / (seen + 10) / usual)
-    weights *= np.repeat([0.5, 0.4, 0.4], settings.buckets)[:, None]
-    return Maxent(settings, frequent, np.log(usual).astype(np.float32), weights.astype(np.float32))
-
-
-def descend(model: Maxent, batch: Batch) -> np.ndarray:
-    """What gradient steps over ``batch`` change in the weights."""
-    s = model.settings
-    classes = word_classes(batch.words, model.frequent, s.classes)[batch.numbers]
-    moved = replace(model, weights=model.weights.copy())
     order = np.random.default_rng(0).permutation(len(classes))
-    for k in range(0, len(order), s.batch):
-        some = order[k:k + s.batch]
-        error = np.exp(class_log_probabilities(moved, batch.features[some]))
+    for k in range(0, len(order), settings.batch):
+        some = order[k:k + settings.batch]
+        error = np.exp(class_scores(weights, bias, features[some]))
+        error /= error.sum(1, keepdims=True)
         error[np.arange(len(some)), classes[some]] -= 1
         for kind in range(KINDS):
-            rows, place, n = np.unique(batch.features[some, kind], return_inverse=True, return_counts=True)
-            by_row = np.argsort(place, kind="stable")
-            sums = np.add.reduceat(error[by_row], np.cumsum(n) - n, axis=0)
-            moved.weights[rows] -= s.rate * sums / np.sqrt(n + 1.0)[:, None].astype(np.float32)
-    return moved.weights - model.weights
-
-
-def _summed(rows: DataFrame, width: int, height: int) -> np.ndarray:
-    """Sum of (row, values) over all tasks as one array of a fixed size."""
-    sums = rows.groupBy("row").agg(F.array(*[F.sum(F.get("values", F.lit(k))) for k in range(width)]).alias("v")).toPandas()
-    out = np.zeros((height, width))
-    if len(sums):
-        out[sums["row"]] = np.stack(sums["v"].to_numpy())
-    return out
-
-
-def _rows_of(values: np.ndarray) -> pd.DataFrame:
-    used = np.nonzero(values.any(1))[0]
-    return pd.DataFrame({"row": used, "values": list(values[used].astype(np.float64))})
-
-
-def _groups(texts: pd.Series, words_at_once: int = 300_000) -> Iterator[slice]:
-    """Runs of texts with about so many words together."""
-    start, size = 0, 0
-    for i, n in enumerate(texts.str.len().fillna(0) / 6):
-        size += n
-        if size >= words_at_once or i == len(texts) - 1:
-            yield slice(start, i + 1)
-            start, size = i + 1, 0
-
-
-def fit(texts: DataFrame, settings: MaxentSettings = MaxentSettings()) -> Maxent:
-    """Learn from the column ``text`` of all rows (with ``id`` to pick the sample by)."""
-    s, height = settings, KINDS * settings.buckets
-    share = min(1.0, s.sample_rows / max(1, texts.count()))
-    sample = texts.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
-    word = F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+"))
-    top = (sample.select(word.alias("word")).filter("word != ''").groupBy("word").count()
-           .orderBy(F.desc("count"), "word").limit(s.frequent).collect())
-    frequent = {r["word"].encode(): i + 1 for i, r in enumerate(top)}
+            at = features[some, kind]
+            by_row = np.argsort(at, kind="stable")
+            at = at[by_row]
+            start = np.nonzero(np.diff(at, prepend=-1))[0]
+            rows, n = at[start], np.diff(start, append=len(at))
+            change, many = error[by_row[start]], n > 1
+            if many.any():                               # most features have one place, which needs no sum
+                ends = np.cumsum(n[many])
+                change[many] = np.add.reduceat(error[by_row[np.repeat(many, n)]], ends - n[many], axis=0)
+            change *= (settings.rate * trust[rows] / np.sqrt(n + 1.0)).astype(np.float32)[:, None]
+            change *= seen[rows]
+            weights[rows] -= change
+
+
+def _vocabulary(texts: DataFrame, settings: MaxentSettings) -> Vocabulary:
+    """Frequent words and sums by class, from the words of all ``texts``."""
+    k = settings.classes
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = np.zeros(height * s.classes, dtype=np.int64)
+        counts: Counter[bytes] = Counter()
         for rows in batches:
-            for run in _groups(rows["text"]):
-                batch = as_batch(rows["text"].iloc[run].tolist(), s.buckets)
-                classes = word_classes(batch.words, frequent, s.classes)[batch.numbers]
-                for kind in range(KINDS):
-                    sums += np.bincount(batch.features[:, kind] * s.classes + classes, minlength=len(sums))
-        yield _rows_of(sums.reshape(height, s.classes))
+            for text in rows["text"]:
+                counts.update(text_words(text))
+                if len(counts) > 500_000:
+                    yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+                    counts.clear()
+        yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
 
-    model = first_weights(_summed(texts.select("text").mapInPandas(count, "row int, values array<double>"),
-                                  s.classes, height), frequent, s)
-    parts = kept_result(sample.select("text", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(s.parts)).alias("part")))
-    for _ in range(s.rounds):
-        shared = texts.sparkSession.sparkContext.broadcast(model)
+    words = kept_result(texts.select("text").mapInPandas(count, "word binary, n long")
+                        .groupBy("word").agg(F.sum("n").alias("n")))
+    top = words.filter(F.col("word") != F.lit(END)).orderBy(F.desc("n"), "word").limit(settings.frequent).collect()
+    frequent = {bytes(r["word"]): i + 1 for i, r in enumerate(top)}
+
+    def by_class(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            if len(rows):
+                of = word_classes([bytes(w) for w in rows["word"]], frequent, k)
+                yield pd.DataFrame({"class": range(k), "tokens": np.bincount(of, rows["n"], k).astype(np.int64),
+                                    "distinct": np.bincount(of, minlength=k)})
+
+    sums = (words.mapInPandas(by_class, "class int, tokens long, distinct long")
+            .groupBy("class").agg(F.sum("tokens"), F.sum("distinct")).collect())
+    tokens, distinct = np.zeros(k), np.zeros(k)
+    for number, n, different in sums:
+        tokens[number], distinct[number] = n, different
+    return Vocabulary(frequent, tokens, distinct)
+
+
+def _summed(classes: int):
+    """What a shard does: add up the chunks' entries, and answer each chunk for its features."""
+
+    def add(sent: pd.DataFrame) -> pd.DataFrame:
+        keys = [unpacked(m.keys, m.n_keys).cumsum(dtype=np.uint64) for m in sent.itertuples()]
+        known, at = np.unique(np.concatenate(keys), return_inverse=True)
+        at = np.split(at, np.cumsum([len(x) for x in keys])[:-1])
+        entries = [unpacked(m.entries, m.n_entries).cumsum(dtype=np.uint64).astype(np.int64) for m in sent.itertuples()]
+        entries = np.concatenate([rows[e // classes] * classes + e % classes for rows, e in zip(at, entries)])
+        n = np.concatenate([unpacked(m.n, m.n_entries) for m in sent.itertuples()])
+        pairs, pair = np.unique(entries, return_inverse=True)
+        n = np.bincount(pair, n, len(pairs)).astype(np.int64)
+        weights = np.frombuffer(b"".join(sent["weights"]), dtype=np.float16)
+        if len(weights):
+            weights = np.bincount(pair, weights, len(pairs)).astype(np.float16)
+        start = np.searchsorted(pairs, np.arange(len(known) + 1) * classes)
+        out = []
+        for chunk, shard, rows in zip(sent["chunk"], sent["shard"], at):
+            sizes = start[rows + 1] - start[rows]
+            of = np.repeat(np.arange(len(rows)), sizes)
+            those = np.arange(len(of)) + np.repeat(start[rows] - np.cumsum(sizes) + sizes, sizes)
+            out.append((chunk, shard, len(rows), len(of), packed(steps(rows)),
+                        packed(steps(of * classes + pairs[those] % classes)), packed(n[those]),
+                        weights[those].tobytes() if len(weights) else b""))
+        return pd.DataFrame(out, columns=sent.columns)
+
+    return add
+
+
+def _messages(chunk: int, shards: np.ndarray, sizes: np.ndarray, keys: list[bytes], entries: np.ndarray, n: np.ndarray,
+              weights: np.ndarray | None, classes: int) -> pd.DataFrame:
+    """A row for each shard that the chunk has features of; ``entries`` number them through all shards."""
+    first = np.cumsum(sizes) - sizes
+    cuts = np.searchsorted(entries, np.append(first, sizes.sum()) * classes)
+    rows = []
+    for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+        rows.append((chunk, shards[i], sizes[i], b - a, keys[i], packed(steps(entries[a:b] - first[i] * classes)),
+                     packed(n[a:b]), b"" if weights is None else weights[a:b].astype(np.float16).tobytes()))
+    return pd.DataFrame(rows, columns=["chunk", "shard", "n_keys", "n_entries", "keys", "entries", "n", "weights"])
+
+
+@dataclass
+class Part:
+    """A chunk's texts with what the shards know of their features."""
+
+    batch: Batch
+    classes: np.ndarray          # of each place's word
+    learns: np.ndarray           # whether each place is in a training text
+    sent: pd.DataFrame
+    entries: np.ndarray          # feature * classes + class, for all pairs seen in training texts
+    n: np.ndarray
+    weights: np.ndarray          # (features, classes)
+    bias: np.ndarray
 
-        def update(rows: pd.DataFrame) -> pd.DataFrame:
-            return _rows_of(descend(shared.value, as_batch(rows["text"].tolist(), s.buckets)))
 
-        change = _summed(parts.groupBy("part").applyInPandas(update, "row int, values array<double>"), s.classes, height)
-        model = replace(model, weights=(model.weights + change / s.parts).astype(np.float32))
-    return model
+def _part(chunk: pd.DataFrame, sent: pd.DataFrame, words: Vocabulary, settings: MaxentSettings) -> Part:
+    k, batch, sent = settings.classes, as_batch(chunk["text"].tolist()), sent.sort_values("shard")
+    first = (sent["n_keys"].cumsum() - sent["n_keys"]).to_numpy()
+    entries = np.concatenate([unpacked(m.entries, m.n_entries).cumsum(dtype=np.uint64).astype(np.int64) + a * k
+                              for m, a in zip(sent.itertuples(), first)])
+    n = np.concatenate([unpacked(m.n, m.n_entries) for m in sent.itertuples()]).astype(np.float64)
+    usual = (words.tokens + 1) / (words.tokens + 1).sum()
+    values = np.frombuffer(b"".join(sent["weights"]), dtype=np.float16)
+    if not len(values):
+        # Compared with a class that was never seen after the feature, whose weight is zero.
+        kind = (batch.keys & np.uint64(3)).astype(np.int64)[entries // k]
+        values = SHARES[kind] * np.log1p(n / (settings.prior * usual[entries % k]))
+    weights = np.zeros((len(batch.keys), k), dtype=np.float32)
+    weights.ravel()[entries] = values
+    return Part(batch, word_classes(batch.words, words.frequent, k)[batch.numbers],
+                np.repeat(chunk["training"].to_numpy(dtype=bool), batch.sizes), sent, entries, n, weights,
+                np.log(usual).astype(np.float32))
 
 
 def score_texts(docs: DataFrame, training: Column, settings: MaxentSettings = MaxentSettings(),
@@ -206,82 +280,81 @@ def score_texts(docs: DataFrame, training: Column, settings: MaxentSettings = Ma
     corpus get half a count.  Repeated rows each keep a row.  Extra columns are ignored; an
     empty table gives an empty result.
     """
-    chunks = docs.count() // settings.chunk_rows + 1
+    k, chunks = settings.classes, docs.count() // settings.chunk_rows + 1
+    shards = chunks // settings.shard_chunks + 1
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                        F.coalesce(training, F.lit(False)).alias("training"))
-    model = fit(rows.filter("training").select("id", "text"), settings)
-    k = settings.classes
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    chunked = rows.withColumn("chunk", F.pmod(F.xxhash64("id"), F.lit(chunks)).cast("int"))
+    words = _vocabulary(rows.filter("training"), settings)
+    # Rows with equal ids may be many, so the text has a say in the chunk too.
+    chunked = rows.withColumn("chunk", F.pmod(F.xxhash64("id", "text"), F.lit(chunks)).cast("int"))
+
+    def count(chunk: pd.DataFrame) -> pd.DataFrame:
+        batch = as_batch(chunk["text"].tolist())
+        learns = np.repeat(chunk["training"].to_numpy(dtype=bool), batch.sizes)
+        classes = word_classes(batch.words, words.frequent, k)[batch.numbers]
+        entries, n = np.unique(batch.features[learns].astype(np.int64) * k + classes[learns][:, None], return_counts=True)
+        owner = ((batch.keys >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
+        held, start, sizes = np.unique(owner, return_index=True, return_counts=True)
+        keys = [packed(steps(batch.keys[a:a + size])) for a, size in zip(start, sizes)]
+        return _messages(chunk["chunk"].iloc[0], held, sizes, keys, entries, n, None, k)
+
+    def update(chunk: pd.DataFrame, sent: pd.DataFrame) -> pd.DataFrame:
+        """The chunk's own weights, each times the chunk's share of the feature's places."""
+        part = _part(chunk, sent, words, settings)
+        size, row = len(part.batch.keys), part.entries // k
+        seen = np.zeros(part.weights.shape, dtype=bool)
+        seen.ravel()[part.entries] = True
+        total = np.bincount(row, part.n, size)
+        features, classes = part.batch.features[part.learns], part.classes[part.learns]
+        descend(part.weights, seen, total / (total + settings.prior), part.bias, features, classes, settings)
+        own = np.bincount(features.ravel(), minlength=size)
+        here, n = np.unique(features.astype(np.int64) * k + classes[:, None], return_counts=True)
+        counts = np.zeros(len(part.entries), dtype=np.int64)
+        counts[np.searchsorted(part.entries, here)] = n
+        kept = own[row] > 0
+        entries, row = part.entries[kept], row[kept]
+        return _messages(chunk["chunk"].iloc[0], part.sent["shard"].to_numpy(), part.sent["n_keys"].to_numpy(),
+                         part.sent["keys"].tolist(), entries, counts[kept],
+                         part.weights.ravel()[entries] * own[row] / total[row], k)
 
-    def words_of(chunk: pd.DataFrame) -> pd.DataFrame:
-        """The chunk's distinct words with their counts in its training texts."""
-        counts: Counter[bytes] = Counter()
-        for text, learns in zip(chunk["text"], chunk["training"]):
-            if learns:
-                counts.update(text_words(text))
-            else:
-                counts.update(dict.fromkeys(text_words(text), 0))
-        code = np.array([xxhash.xxh64_intdigest(w) for w in counts], dtype=np.uint64).view(np.int64)
-        return pd.DataFrame({"chunk": chunk["chunk"].iloc[0], "word": code, "n": list(counts.values())})
-
-    found = chunked.groupBy("chunk").applyInPandas(words_of, "chunk int, word long, n long")
-    same = "over (partition by word)"
-    counted = found.select("chunk", "word", F.expr(f"sum(n) {same}").alias("n"),
-                           (F.expr(f"min(chunk) {same}") == F.col("chunk")).alias("first"))
     kind = rows.schema["id"].dataType.simpleString()
-    schema = (f"id {kind}, training boolean, n_tokens long, n_known long, counted double, classed double, "
-              "by_class array<long>")
-
-    def score(chunk: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        """Sums per text, and two rows for the training words that no earlier chunk has: how often
-        they occur (n_tokens is TOKENS) and how many they are (DISTINCT), by class."""
-        model = shared.value
-        codes = words["word"].to_numpy()
-        order = np.argsort(codes)
-        codes, counts, first = codes[order], words["n"].to_numpy()[order], words["first"].to_numpy()[order]
-        tokens, distinct, out = np.zeros(k), np.zeros(k), []
-        for run in _groups(chunk["text"]):
-            part = chunk.iloc[run]
-            batch = as_batch(part["text"].tolist(), settings.buckets)
-            code = np.array([xxhash.xxh64_intdigest(w) for w in batch.words], dtype=np.uint64).view(np.int64)
-            at = np.searchsorted(codes, code)
-            classes = word_classes(batch.words, model.frequent, k)
-            new = first[at] & (counts[at] > 0)
-            tokens += np.bincount(classes[new], counts[at][new], k)
-            distinct += np.bincount(classes[new], minlength=k)
-            first[at] = False
-            n, classes = counts[at][batch.numbers], classes[batch.numbers]
-            chance = np.empty(len(n))
-            for i in range(0, len(n), 8192):
-                some = slice(i, i + 8192)
-                logs = class_log_probabilities(model, batch.features[some])
-                chance[some] = logs[np.arange(len(logs)), classes[some]]
-            start = np.cumsum(batch.sizes) - batch.sizes
-            text = np.repeat(np.arange(len(part)), batch.sizes)
-            by_class = np.bincount(text * k + classes, minlength=len(part) * k).reshape(-1, k)
-            out.append(pd.DataFrame({
-                "id": part["id"].to_numpy(), "training": part["training"].to_numpy(), "n_tokens": batch.sizes,
-                "n_known": np.add.reduceat((n > 0).astype(np.int64), start),
-                "counted": np.add.reduceat(np.log10(n + 0.5), start),
-                "classed": np.add.reduceat(chance, start) / log(10), "by_class": list(by_class)}))
-        out.append(pd.DataFrame({
-            "id": chunk["id"].iloc[0], "training": True, "n_tokens": [TOKENS, DISTINCT], "n_known": 0, "counted": 0.0,
-            "classed": 0.0, "by_class": [tokens.astype(np.int64), distinct.astype(np.int64)]}))
-        return pd.concat(out)
-
-    scored = kept_result(chunked.groupBy("chunk").cogroup(counted.groupBy("chunk")).applyInPandas(score, schema))
-    by_class = F.array(*[F.sum(F.get("by_class", F.lit(i))) for i in range(k)]).alias("sums")
-    sums = {r["n_tokens"]: np.array(r["sums"]) for r in
-            scored.filter("n_tokens < 0").groupBy("n_tokens").agg(by_class).collect()}
-    tokens, distinct = (sums.get(row, np.zeros(k)) for row in (TOKENS, DISTINCT))
-    within = F.array(*[F.lit(float(x)) for x in np.log10(tokens + 0.5 * (distinct + 1))])
-    whole = float(np.log10(tokens.sum() + 0.5 * (distinct.sum() + 1)))
-    rest = F.aggregate(F.zip_with("by_class", within, lambda n, w: n * w), F.lit(0.0), lambda a, b: a + b)
-    return scored.filter("n_tokens > 0").select(
-        "id", "training", "n_tokens", "n_known", F.lit(int(tokens.sum())).alias("train_tokens"),
-        (F.col("counted") - F.col("n_tokens") * whole).alias("base_score"),
-        (F.col("classed") + F.col("counted") - rest).alias("score"))
+    whole = words.tokens.sum() + 0.5 * (words.distinct.sum() + 1)
+
+    def score(chunk: pd.DataFrame, sent: pd.DataFrame) -> pd.DataFrame:
+        part = _part(chunk, sent, words, settings)
+        batch, classes, places = part.batch, part.classes, np.arange(len(part.classes))
+        chance = np.empty(len(places))
+        for i in range(0, len(places), 8192):
+            some = slice(i, i + 8192)
+            scores = class_scores(part.weights, part.bias, batch.features[some])
+            chance[some] = scores[np.arange(len(scores)), classes[some]] - np.log(np.exp(scores).sum(1))
+        # A word is the last one at the next place, so that place's features have its counts.
+        total = np.bincount(part.entries // k, part.n, len(batch.keys))
+        after = np.minimum(places + 1, len(places) - 1)
+        ends = np.cumsum(batch.sizes) - 1
+        n, pair = total[batch.features[after, 0]], total[batch.features[after, 1]]
+        n[ends] = words.tokens[0]
+        usual = (n + 0.5) / (words.tokens + 0.5 * (words.distinct + 1))[classes]
+        context = batch.features[:, 0].astype(np.int64) * k + classes
+        at = np.minimum(np.searchsorted(part.entries, context), max(0, len(part.entries) - 1))
+        follows = np.where(part.entries[at] == context, part.n[at], 0.0) if len(part.entries) else np.zeros(len(places))
+        within = (pair + settings.prior * usual) / (follows + settings.prior)
+        within[classes <= len(words.frequent)] = 1.0     # these classes have one word each
+        start = ends + 1 - batch.sizes
+        return pd.DataFrame({
+            "id": chunk["id"].to_numpy(), "training": chunk["training"].to_numpy(), "n_tokens": batch.sizes,
+            "n_known": np.add.reduceat((n > 0).astype(np.int64), start), "train_tokens": int(words.tokens.sum()),
+            "base_score": np.add.reduceat(np.log10((n + 0.5) / whole), start),
+            "score": np.add.reduceat(chance / np.log(10) + np.log10(within), start)})
+
+    by_chunk = chunked.groupBy("chunk")
+    known = by_chunk.applyInPandas(count, MESSAGE).groupBy("shard").applyInPandas(_summed(k), MESSAGE)
+    for _ in range(settings.rounds):
+        known = (by_chunk.cogroup(known.groupBy("chunk")).applyInPandas(update, MESSAGE)
+                 .groupBy("shard").applyInPandas(_summed(k), MESSAGE))
+    return by_chunk.cogroup(known.groupBy("chunk")).applyInPandas(
+        score, f"id {kind}, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
+               "score double")
 
 
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:

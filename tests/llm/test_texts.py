@@ -134,3 +134,16 @@ def test_likelihood_counts_and_beats_plain_counts(spark, sf_small, odd_docs, no_
     assert sum(r["score"] for r in held_out) > sum(r["base_score"] for r in held_out)
     assert maxent.score_texts(odd_docs, F.col("doc_id") != 6).count() == len(ROWS)
     assert maxent.score_texts(no_docs, F.lit(True)).count() == 0
+
+
+def test_likelihood_learns_from_all_training_texts(spark, sf_small):
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet")
+
+    def scores(**sizes):
+        found = maxent.score_texts(docs, F.col("doc_id") % 5 > 0, maxent.MaxentSettings(**sizes)).collect()
+        return {r["id"]: r["score"] for r in found if r["training"]}
+
+    counted, parted = scores(rounds=0), scores(rounds=0, chunk_rows=20, shard_chunks=3)
+    assert all(parted[i] == pytest.approx(score, abs=1e-3 * (1 + abs(score))) for i, score in counted.items())
+    learned = scores(rounds=2, chunk_rows=20, shard_chunks=3)
+    assert sum(learned[i] > score for i, score in counted.items()) > 0.9 * len(counted)
