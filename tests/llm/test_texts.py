@@ -147,3 +147,13 @@ def test_likelihood_learns_from_all_training_texts(spark, sf_small):
     assert all(parted[i] == pytest.approx(score, abs=1e-3 * (1 + abs(score))) for i, score in counted.items())
     learned = scores(rounds=2, chunk_rows=20, shard_chunks=3)
     assert sum(learned[i] > score for i, score in counted.items()) > 0.9 * len(counted)
+
+
+def test_likelihood_tells_words_of_a_class_apart_by_context(spark):
+    # Made-up texts; both last words have the same ending, and with it the same class.
+    texts = ["salt boating", "pepper coating"] * 20 + ["salt boating", "salt coating"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scored = maxent.score_texts(docs, F.col("doc_id") < 40, maxent.MaxentSettings(frequent=0))
+    found = {r["id"]: r for r in scored.filter("id >= 40").collect()}
+    assert found[40]["base_score"] == pytest.approx(found[41]["base_score"])
+    assert found[40]["score"] > found[41]["score"] + 0.1
