@@ -167,6 +167,8 @@ def page_evidence(pages: DataFrame, url_col: str = "url", html_col: str = "html"
             .withColumn("host", host).withColumn("suffix", F.regexp_extract(host, r"([^.]*)$", 1)))
 
 
-def document_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """Language and verdict of every document."""
-    return identify_languages(table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language and verdict of every web page, from its text, markup, host and address suffix."""
+    pages = page_evidence(table(spark, folder, "pages"))
+    return identify_languages(pages, id_col="page_id", declared_col="declared", host_col="host",
+                              suffix_col="suffix").withColumnRenamed("id", "page_id")

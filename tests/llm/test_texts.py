@@ -76,9 +76,9 @@ def test_language_uses_every_kind_of_evidence(spark, sf_small, odd_docs, no_docs
     assert language.identify_languages(odd_docs).count() == len(ROWS)
     assert language.identify_languages(no_docs).count() == 0
     pages = language.page_evidence(spark.read.parquet(f"{sf_small}/pages.parquet"))
-    judged = language.identify_languages(pages, id_col="page_id", declared_col="declared", host_col="host",
-                                         suffix_col="suffix").join(pages, F.col("id") == F.col("page_id"))
-    assert judged.filter("language = declared").count() > 0.95 * pages.count()
+    judged = language.page_languages(spark, sf_small)
+    assert judged.count() == pages.count()
+    assert judged.join(pages, "page_id").filter("language = declared").count() > 0.95 * pages.count()
 
 
 def test_gradients_match_differences():
