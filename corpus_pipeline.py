@@ -16,13 +16,10 @@ from ledgerline.llm import language, mixing, packing, quality, simhash
 from ledgerline.llm.common import kept_result, table
 from ledgerline.sources.workspace import shared_dir
 
-# Short texts are fine to train on; only texts without words are too short here.
-QUALITY = quality.QualityRules(min_words=1)
-
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, without the lines that fail."""
-    return quality.cleaned_documents(docs, QUALITY)
+    return quality.cleaned_documents(docs)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +32,8 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of every near-duplicate group."""
     copies = simhash.near_duplicates(docs).filter("id != component").select(F.col("id").alias("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").select("doc_id", "text", "lang", "source", "n_chars")
+    kept = docs.join(copies, "doc_id", "left_anti")
+    return kept.select("doc_id", "text", "lang", "source", "n_chars")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
