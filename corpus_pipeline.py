@@ -30,9 +30,9 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group."""
+    """The document with the smallest id of every near-duplicate group, once if it was delivered repeatedly."""
     copies = simhash.near_duplicates(docs).filter("id != component").select(F.col("id").alias("doc_id"))
-    kept = docs.join(copies, "doc_id", "left_anti")
+    kept = docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
     return kept.select("doc_id", "text", "lang", "source", "n_chars")
 
 

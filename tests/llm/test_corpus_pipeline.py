@@ -10,3 +10,9 @@ def test_rejected_documents_leave_the_corpus(spark, sf_small):
     kept = {r["doc_id"] for r in corpus_pipeline.clean_lines(spark, docs, sf_small).select("doc_id").collect()}
     assert kept == {r["doc_id"] for r in judged if r["kept"]}
     assert any(0 < r["n_words"] < 50 for r in judged)
+
+
+def test_a_row_delivered_twice_stays_once(spark, odd_docs):
+    docs = odd_docs.filter("doc_id in (1, 2, 8)").select("doc_id", "text", "lang", "source", "n_chars")
+    kept = corpus_pipeline.one_of_each_group(spark, docs.unionByName(docs), "").collect()
+    assert sorted(r["doc_id"] for r in kept) == [1, 8]
