@@ -1,8 +1,8 @@
 """Quality rules that clean a document line by line before judging it.
 
 Each line is tested on its own: marks that don't belong to prose, menus and
-breadcrumbs, boilerplate phrases, and lines said before.  Lines that fail are
-removed.  A document is rejected when too little of its text is left, when it is
+breadcrumbs, and boilerplate phrases.  Lines that fail are removed; repeated lines
+are counted and stay.  A document is rejected when too little of its text is left, when it is
 short, or when it mostly repeats itself.  Everything is a column expression over
 the whole text: no shuffle and no Python.
 """
