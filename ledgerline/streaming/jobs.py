@@ -25,15 +25,14 @@ from ledgerline.operators.ranking import running_sum
 from ledgerline.plans.statements import OPENED_AT, movements, starting_balances
 from ledgerline.sources.versioned import VersionedTable
 from ledgerline.sources.workspace import Workspace
-from ledgerline.streaming.sinks import read_sink, run_to_table, run_to_versions
+from ledgerline.streaming.customers import RECORDS, apply_records, customer_records
+from ledgerline.streaming.sinks import ROCKSDB, read_sink, run_to_table, run_to_versions
 from ledgerline.streaming.sources import file_stream
 
 # Transactions of at least this absolute amount raise an alert.
 ALERT_AMOUNT = 10000.0
 # How long a day of totals waits for late transactions before it is final.
 DAY_LATENESS = "2 days"
-# Hidden column of the streamed balance table: stamp of each row's values.
-VALUES_STAMP = "_values_staged_at"
 
 
 def cleaned_transaction_stream(spark: SparkSession, landing_dir: str,
@@ -172,64 +171,48 @@ def stream_balance_upsert(spark: SparkSession, landing_dir: str, once: bool = Tr
                           target: DataFrame | None = None) -> DataFrame:
     """Merge arriving staging rows into the stored balance table, in any arrival order.
 
-    The final table equals applying every staging batch in stamp order, as
-    the daily job does, however the rows arrive:
+    The final table equals applying every staging batch in stamp order, as the daily job does,
+    however the rows arrive.  The stream keeps each customer's staged rows as state, so a
+    micro-batch reads its own rows and the state of their customers, and replaces those
+    customers' rows in the table.
 
-    * each stored row remembers the stamp of the batch its values came from,
-      and a staged row changes a row only when its stamp is later, so rows
-      of an early batch arriving late never overwrite newer values;
-    * every micro-batch is also kept in a staging log (committed with the
-      table version), so when a batch turns out to fail (several of its rows
-      for a key the table holds) after later batches were applied, the table
-      is rebuilt from its first version and the logged rows before that
-      batch; rows of the failing batch and later ones are not applied.  It is
-      rebuilt too when more rows of a new customer's first batch arrive, since
-      every copy in that batch is a row of its own.
+    When a batch turns out to fail (several of its rows for a customer whom the table holds)
+    after it or later ones were applied, the table is put together again, once, from its first
+    version and the records of all micro-batches, which are kept for that.  Rows of the failing
+    batch and later ones are not applied.
 
     The first version is the target extract in the same folder (or ``target``).
     """
     ws = workspace or Workspace.for_source(spark, landing_dir)
-    root = ws.stream("balance_upsert")
+    root = ws.stream("customer_balances")
     store = VersionedTable(spark, f"{root}/table")
-    first_load = target if target is not None else \
-        spark.read.schema(BALANCE_TABLE_SCHEMA).parquet(
-            f"{landing_dir.rstrip('/')}/balance_target.parquet")
-    staging_schema = StructType(first_load.select(*BALANCE_COLUMNS).schema.fields
-                                + [StructField(STAGED_AT, TimestampType(), True)])
+    if store.latest() is None:
+        first_load = target if target is not None else \
+            spark.read.schema(BALANCE_TABLE_SCHEMA).parquet(f"{landing_dir.rstrip('/')}/balance_target.parquet")
+        store.commit(first_load.select(*BALANCE_COLUMNS), info={"created_from": "base"}, expected=-1)
+    staging_schema = StructType([*BALANCE_TABLE_SCHEMA, StructField(STAGED_AT, TimestampType(), True)])
     rows = file_stream(spark, landing_dir, "balance_staging", staging_schema,
                        max_files_per_trigger=max_files_per_trigger)
-    keys = ["customer_id"]
-    if store.latest() is None:
-        store.commit(first_load.select(*BALANCE_COLUMNS)
-                     .withColumn(VALUES_STAMP, F.lit(None).cast("timestamp")),
-                     info={"created_from": "base"}, expected=-1)
-
-    def adds_copies(base: DataFrame, earlier: DataFrame, batch: DataFrame) -> bool:
-        """Whether ``batch`` has more rows of a new customer's first batch, or of one before it."""
-        first = earlier.groupBy(*keys).agg(F.min(STAGED_AT).alias("_first"))
-        more = batch.join(first, keys).filter(F.col(STAGED_AT) <= F.col("_first"))
-        return not more.join(base.select(*keys), keys, "left_anti").isEmpty()
-
-    def merge_batch(current: DataFrame | None, batch: DataFrame, epoch: int):
-        batch = batch.select(*BALANCE_COLUMNS, STAGED_AT)
-        folder = f"{root}/staged/{epoch:09d}-{uuid.uuid4().hex[:8]}"
-        batch.write.mode("errorifexists").parquet(folder)
-        latest = store.latest()
-        logged = list(latest.info.get("logs", [])) + [folder]
-        base = store.read(0)
-        staged = spark.read.schema(batch.schema).parquet(*logged)
-        failing = merge.first_failing_batch(base.drop(VALUES_STAMP), staged, keys, STAGED_AT)
-        info = {"logs": logged}
-        if failing is None:
-            rebuild = len(logged) > 1 and adds_copies(
-                base, spark.read.schema(batch.schema).parquet(*logged[:-1]), batch)
-        else:
-            info["failing_batch"] = str(failing)
-            staged, batch = (df.filter(F.col(STAGED_AT) < F.lit(failing)) for df in (staged, batch))
-            rebuild = True
-        if rebuild:
-            return merge.apply_batches(base, staged, keys, STAGED_AT, stamp=VALUES_STAMP), info
-        return merge.apply_batches(current, batch, keys, STAGED_AT, stamp=VALUES_STAMP), info
-
-    run_to_versions(rows, store, f"{root}/checkpoint", merge_batch, once=once)
-    return store.read().select(*BALANCE_COLUMNS)
+
+    def merge_batch(current: DataFrame, changes: DataFrame, epoch: int):
+        # Written first, since the state is to be worked on once.
+        folder = f"{root}/records/{epoch:09d}-{uuid.uuid4().hex[:8]}"
+        changes.write.mode("errorifexists").parquet(folder)
+        changes = spark.read.schema(RECORDS).parquet(folder)
+        info = store.latest().info
+        logged, known = [*info.get("records", []), folder], info.get("failing_batch")
+        found = changes.filter("fails").agg(F.min("batch")).first()[0]
+        failing = min((b for b in (known, found) if b is not None), default=None)
+        info = {"records": logged} | ({} if failing is None else {"failing_batch": failing})
+        if failing == known:
+            return apply_records(current, changes, failing), info
+        # A customer's records are complete in the last micro-batch that has any.
+        every = spark.read.schema(RECORDS).parquet(*logged).withColumn("folder", F.input_file_name())
+        every = every.withColumn("epoch", F.regexp_extract("folder", r"/records/(\d+)-", 1).cast("long"))
+        last = every.filter("customer_id IS NOT NULL").groupBy("customer_id").agg(F.max("epoch").alias("epoch"))
+        records = every.join(last, ["customer_id", "epoch"], "left_semi").unionByName(every.filter("customer_id IS NULL"))
+        return apply_records(store.read(0), records, failing), info
+
+    run_to_versions(customer_records(rows, store.read(0)), store, f"{root}/checkpoint", merge_batch, once=once,
+                    state_store=ROCKSDB)
+    return store.read()

@@ -10,6 +10,9 @@ from ledgerline.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def run_to_table(stream: DataFrame, path: str, checkpoint: str, output_mode: str = "append",
                  once: bool = True, partition_by: list[str] | None = None):
@@ -32,13 +35,14 @@ def run_to_table(stream: DataFrame, path: str, checkpoint: str, output_mode: str
 
 
 def run_to_versions(stream: DataFrame, store: VersionedTable, checkpoint: str, merge_batch,
-                    output_mode: str = "append", once: bool = True):
+                    output_mode: str = "append", once: bool = True, state_store: str | None = None):
     """Feed each micro-batch to ``merge_batch(current_or_None, batch_df, epoch)`` and commit.
 
     ``merge_batch`` returns the new table, or ``(table, info)`` to record
     extra facts with the version.  The result becomes a new version
     recording the micro-batch's epoch; an epoch already recorded (a replay
     after a restart) is skipped, so no row is applied twice and none is lost.
+    ``state_store`` names the state store that the stream needs, if it isn't the session's.
     """
     def apply(batch_df: DataFrame, epoch: int) -> None:
         last = store.last_epoch()
@@ -56,7 +60,15 @@ def run_to_versions(stream: DataFrame, store: VersionedTable, checkpoint: str, m
               .option("checkpointLocation", checkpoint))
     if once:
         writer = writer.trigger(availableNow=True)
-    query = writer.start()
+    conf = stream.sparkSession.conf
+    before = conf.get(STATE_STORE, None)
+    if state_store:
+        conf.set(STATE_STORE, state_store)
+    try:
+        query = writer.start()                   # takes over the session's settings as they are now
+    finally:
+        if state_store:
+            conf.unset(STATE_STORE) if before is None else conf.set(STATE_STORE, before)
     if once:
         query.awaitTermination()
     return query

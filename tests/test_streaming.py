@@ -10,6 +10,7 @@ from ledgerline.plans import transactions as tx
 from ledgerline.plans import upsert
 from ledgerline.sources.workspace import Workspace
 from ledgerline.streaming import jobs
+from ledgerline.streaming.customers import records_after
 from tests.oracle import rows_of
 
 
@@ -133,3 +134,11 @@ def test_new_customer_twice_in_a_batch_of_two_files(spark, sf_tiny, scratch):
     pq.write_table(pq.read_table(f"{sf_tiny}/balance_target.parquet"), f"{scratch}/balance_target.parquet")
     got = jobs.stream_balance_upsert(spark, scratch, workspace=Workspace(f"{scratch}/ws"), max_files_per_trigger=1)
     assert got.filter("customer_id = 'new-customer'").count() == 2
+
+
+def test_records_of_a_customer_follow_from_their_own_rows():
+    a, b, c = ("x", 1, 10), ("x", 2, 20), ("x", 3, 20)
+    assert list(records_after(0, [b, a])) == [(*a, 1, False), (*b, 1, False)]
+    assert list(records_after(2, [a])) == [(*a, 2, False)]                  # both stored rows are updated
+    assert list(records_after(0, [b, c])) == [(*b, 1, False), (*c, 1, False)]    # a new customer's rows all stay
+    assert list(records_after(0, [a, b, c])) == [(*a, 1, False), (*b, 0, True)]
