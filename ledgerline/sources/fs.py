@@ -25,6 +25,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def file_states(spark: SparkSession, path: str) -> dict[str, str]:
+    """Size and time of change by URI, of the file ``path`` or of every data file in the folder."""
+    fs, p = _path(spark, path)
+    return {str(s.getPath().toUri().toString()): f"{s.getLen()}:{s.getModificationTime()}" for s in fs.listStatus(p)
+            if s.isFile() and not s.getPath().getName().startswith(("_", "."))}
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, p = _path(spark, path)
     stream = fs.open(p)

@@ -120,11 +120,21 @@ class VersionedTable:
             reader = reader.schema(StructType.fromJson(json.loads(chosen.schema)))
         return reader.parquet(chosen.path)
 
+    def new_folder(self) -> str:
+        """A fresh folder for the next version's rows."""
+        current = self.latest()
+        number = 0 if current is None else current.number + 1
+        return f"{self.root}/v/{number:0{_DIGITS}d}-{uuid.uuid4().hex[:8]}"
+
     def commit(self, df: DataFrame, batches: list[str] | tuple[str, ...] = (),
                epochs: list[int] | tuple[int, ...] = (), info: dict | None = None,
-               expected: int | None = None, digests: dict[str, str] | None = None) -> Version:
+               expected: int | None = None, digests: dict[str, str] | None = None,
+               partition_by: list[str] | None = None, path: str | None = None) -> Version:
         """Write ``df`` as the next version and publish it.
 
+        ``path`` is where to, a result of :meth:`new_folder`; ``partition_by`` names columns
+        that get a folder for each value.
+
         ``digests`` names every batch that the version holds, each with a digest of its
         rows; by default it holds the latest version's batches and ``batches``.
 
@@ -136,8 +146,8 @@ class VersionedTable:
         number = 0 if current is None else current.number + 1
         if expected is not None and (current.number if current else -1) != expected:
             raise RuntimeError(f"{self.root}: concurrent commit, expected version {expected}")
-        path = f"{self.root}/v/{number:0{_DIGITS}d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(path)
+        path = path or self.new_folder()
+        df.write.mode("errorifexists").parquet(path, partitionBy=partition_by)
         applied = sorted(self.applied_batches()) + list(batches) if current else list(batches)
         if digests is not None:
             applied = sorted(digests)

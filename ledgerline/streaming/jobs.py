@@ -24,7 +24,7 @@ from ledgerline.operators.cleaning import clean
 from ledgerline.operators.ranking import running_sum
 from ledgerline.plans.statements import OPENED_AT, movements, starting_balances
 from ledgerline.sources.versioned import VersionedTable
-from ledgerline.sources.workspace import Workspace
+from ledgerline.sources.workspace import Workspace, shared_dir
 from ledgerline.streaming.customers import RECORDS, apply_records, customer_records
 from ledgerline.streaming.sinks import ROCKSDB, read_sink, run_to_table, run_to_versions
 from ledgerline.streaming.sources import file_stream
@@ -133,36 +133,48 @@ def stream_account_balance_alerts(spark: SparkSession, landing_dir: str, once: b
                                   workspace: Workspace | None = None,
                                   max_files_per_trigger: int | None = None,
                                   starts: DataFrame | None = None) -> DataFrame:
-    """Every moment at which an account's running balance falls below zero.
+    """Every moment at which an account's running balance falls below zero, in a stored table.
 
-    The stored table holds each account's net movement and running total per moment; its
-    first version holds the starting balances (``starts``, or the extract in the same
-    folder), dated just before any movement.  Each micro-batch's moments replace their earlier
-    sums and totals are carried forward anew, so late transactions add, change or withdraw alerts.
+    Beside the alerts, a table holds each account's net movement and running total per moment;
+    its first version holds the starting balances (``starts``, or the extract in the same
+    folder), dated just before any movement.  A micro-batch's moments replace their earlier
+    sums.  Only for accounts that it touches are totals carried forward and alerts found anew,
+    so late transactions add, change or withdraw alerts.
     """
     ws = workspace or Workspace.for_source(spark, landing_dir)
-    root = ws.stream("account_balance_alerts")
-    store = VersionedTable(spark, f"{root}/table")
+    root = ws.stream("overdraft_alerts")
+    store, alerts = VersionedTable(spark, f"{root}/moments"), VersionedTable(spark, f"{root}/alerts")
     moment = ["account_id", "transaction_date"]
     if store.latest() is None:
         starts = starting_balances(spark, landing_dir) if starts is None else starts
         before = F.lit(OPENED_AT - timedelta(microseconds=1)).cast("timestamp")
         store.commit(starts.select("account_id", before.alias("transaction_date"), F.col("start").alias("net"),
                                    F.col("start").alias("total")), expected=-1)
+    if alerts.latest() is None:
+        alerts.commit(spark.createDataFrame([], "account_id string, transaction_date timestamp, balance_before double, "
+                                                "balance double"), expected=-1)
     nets = (movements(cleaned_transaction_stream(spark, landing_dir, max_files_per_trigger))
             .groupBy(*moment).agg(F.sum(F.col("money_in") - F.col("money_out")).alias("net")))
 
     def carry_forward(current: DataFrame, changed: DataFrame, epoch: int) -> DataFrame:
-        both = (current.select(*moment, "net", F.lit(0).alias("turn"))
-                .unionByName(changed.select(*moment, "net", F.lit(1).alias("turn"))))
-        return running_sum(both.groupBy(*moment).agg(F.max_by("net", "turn").alias("net")),
-                           ["account_id"], [F.col("transaction_date")], "net", "total")
-
+        # Stored first, since the stream's state is to be worked on once.
+        changed = changed.select(*moment, "net").checkpoint()
+        touched = changed.select("account_id").distinct()
+        both = (current.join(touched, "account_id", "left_semi").select(*moment, "net", F.lit(0).alias("turn"))
+                .unionByName(changed.withColumn("turn", F.lit(1))))
+        totals = running_sum(both.groupBy(*moment).agg(F.max_by("net", "turn").alias("net")),
+                             ["account_id"], [F.col("transaction_date")], "net", "total")
+        falls = totals.select(*moment, F.round(F.col("total") - F.col("net"), 2).alias("balance_before"),
+                              F.round("total", 2).alias("balance"))
+        falls = falls.filter((F.col("transaction_date") >= F.lit(OPENED_AT))
+                             & (F.col("balance") < 0) & (F.col("balance_before") >= 0))
+        # If the run stops before the moments are stored too, this micro-batch comes again.
+        alerts.commit(alerts.read().join(touched, "account_id", "left_anti").unionByName(falls), info={"epoch": epoch})
+        return current.join(touched, "account_id", "left_anti").unionByName(totals)
+
+    shared_dir(spark)
     run_to_versions(nets, store, f"{root}/checkpoint", carry_forward, output_mode="update", once=once)
-    balances = store.read().select(*moment, F.round(F.col("total") - F.col("net"), 2).alias("balance_before"),
-                                   F.round("total", 2).alias("balance"))
-    return balances.filter((F.col("transaction_date") >= F.lit(OPENED_AT))
-                           & (F.col("balance") < 0) & (F.col("balance_before") >= 0))
+    return alerts.read()
 
 
 def stream_balance_upsert(spark: SparkSession, landing_dir: str, once: bool = True,
