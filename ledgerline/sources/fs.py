@@ -7,6 +7,7 @@ Spark's readers and writers.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -32,6 +33,21 @@ def file_states(spark: SparkSession, path: str) -> dict[str, str]:
             if s.isFile() and not s.getPath().getName().startswith(("_", "."))}
 
 
+def first_lines(spark: SparkSession, path: str) -> dict[str, str]:
+    """First line by URI, of the file ``path`` or of every data file in the folder that isn't empty."""
+    found = {}
+    for uri in file_states(spark, path):
+        fs, p = _path(spark, unquote(uri))
+        stream = fs.open(p)
+        try:
+            line = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+        finally:
+            stream.close()
+        if line is not None:
+            found[uri] = line
+    return found
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, p = _path(spark, path)
     stream = fs.open(p)
