@@ -4,7 +4,7 @@ Documents are cut only where they are longer than a sequence.  The pieces are pa
 a grouping genetic algorithm: a solution is a set of sequences, and a crossover puts
 whole well-filled sequences of one parent into the other, drops the sequences that hold
 the same pieces again, and gives the pieces this displaces to the sequence where they
-leave the least room.  Every group of pieces is evolved on several islands, each a
+leave the least room, or to one that two more of them fill up.  Every group of pieces is evolved on several islands, each a
 task of its own; between rounds each island's best solution moves on to the next one.
 
 Groups have a bounded number of pieces, so that they fit in a task at any corpus size;
@@ -14,6 +14,7 @@ a group wastes less than a sequence more than all pieces packed together would.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from base64 import b64decode
@@ -25,6 +26,7 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ledgerline.llm.common import kept_result, table
 
@@ -32,6 +34,8 @@ from ledgerline.llm.common import kept_result, table
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 END_OF_TEXT = ("<|endoftext|>", 50256)
 VOCABULARY = "byte_bpe_50k.tiktoken"
+LONG_RUN = 50_000
+LONG_SPACE = re.compile(r"\s{%d}" % LONG_RUN)
 
 CAPACITY = 2048
 END = 0  # the id that ends every document
@@ -45,8 +49,19 @@ def _encoding(path: str) -> tiktoken.Encoding:
                              special_tokens=dict([END_OF_TEXT]))
 
 
+@lru_cache(maxsize=2)
+def _tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
 def token_ids(text: str, path: str) -> list[int]:
-    """Ids of ``text``, without any that a tokenizer would add around it."""
+    """Ids of ``text``, without any that a tokenizer would add around it.
+
+    The fast encoder can't split texts with very long runs of white space, so those go through
+    the vocabulary's own tokenizer, which gives the same ids.
+    """
+    if len(text) > LONG_RUN and LONG_SPACE.search(text):
+        return _tokenizer(os.path.splitext(path)[0] + ".json").encode(text, add_special_tokens=False).ids
     encoding = _encoding(path)
     if END_OF_TEXT[0] in text:
         return encoding.encode(text, allowed_special="all")
@@ -112,6 +127,28 @@ class Packing:
         self.rooms |= 1 << (room - length)
 
 
+    def fill(self, pieces: list[int], rng: np.random.Generator) -> None:
+        """Place ``pieces``, longest first: where one fits exactly, in a new sequence that two more
+        fill up, or else where it leaves the least room."""
+        loose: list[list[int]] = [[] for _ in range(self.capacity + 1)]
+        for i in pieces:
+            loose[self.lengths[i]].append(i)
+        there = np.array([len(x) for x in loose])
+        for length in range(self.capacity, 0, -1):
+            while there[length]:
+                piece, room = loose[length].pop(), self.capacity - length
+                there[length] -= 1
+                if not self.rooms >> length & 1 and 1 < room <= 2 * length:
+                    one = np.arange(max(1, room - length), room // 2 + 1)
+                    fits = one[(there[one] > 0) & (there[room - one] > (one == room - one))]
+                    if len(fits):
+                        a = int(fits[rng.integers(len(fits))])
+                        there[[a, room - a]] -= 1 + (2 * a == room)
+                        self.add([piece, loose[a].pop(), loose[room - a].pop()], 0)
+                        continue
+                self.best_fit(piece)
+
+
 def _score(bins: list[list[int]], lengths: list[int]) -> tuple[int, int]:
     """Fewer sequences are better, then fuller full ones."""
     return len(bins), -sum(sum(lengths[i] for i in b) ** 2 for b in bins)
@@ -132,8 +169,7 @@ def crossover(giver: list[list[int]], taker: list[list[int]], lengths: list[int]
             displaced += [i for i in b if not placed[i]]
         else:
             child.add(list(b), capacity - sum(lengths[i] for i in b))
-    for i in sorted(displaced, key=lambda i: -lengths[i]):
-        child.best_fit(i)
+    child.fill(displaced, rng)
     return child.bins
 
 
@@ -149,9 +185,12 @@ def evolve(lengths: list[int], capacity: int, elites: list[list[list[int]]], gen
     people = list(elites)
     while len(people) < population and not any(len(p) == least for p in people):
         packing = Packing(lengths, capacity)
-        noise = 1 + 0.1 * len(people) * rng.random(len(size))
-        for i in np.argsort(-size * noise, kind="stable").tolist():
-            packing.best_fit(i)
+        if len(people) % 2:
+            packing.fill(list(range(len(lengths))), rng)
+        else:
+            noise = 1 + 0.1 * len(people) * rng.random(len(size))
+            for i in np.argsort(-size * noise, kind="stable").tolist():
+                packing.best_fit(i)
         people.append(packing.bins)
     people = sorted(((_score(p, lengths), p) for p in people), key=lambda p: p[0])
     for _ in range(generations):

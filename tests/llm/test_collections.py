@@ -74,6 +74,35 @@ def test_crossover_keeps_every_piece_once():
     assert max(sum(lengths[i] for i in b) for b in child) <= 100
 
 
+def test_evolved_packing_beats_best_fit():
+    rng = np.random.default_rng(0)
+    lengths = []
+    for _ in range(1000):                                   # three pieces each that fill a sequence exactly
+        a = int(rng.integers(778, 1000))
+        b = int(rng.integers(512, (2048 - a) // 2 + 1))
+        lengths += [a, b, 2048 - a - b]
+    lengths = rng.permutation(lengths).tolist()
+    plain = packing.Packing(lengths, 2048)
+    for i in np.argsort(-np.array(lengths), kind="stable").tolist():
+        plain.best_fit(i)
+    bins = packing.evolve(lengths, 2048, [])
+    assert len(plain.bins) > 1100 and len(bins) < 1010
+    assert sorted(i for b in bins for i in b) == list(range(3000)) and max(sum(lengths[i] for i in b) for b in bins) <= 2048
+
+
+def test_packing_takes_texts_with_long_runs_of_white_space(spark):
+    # Made-up texts; the tokenizer's own ids are expected.
+    texts = ["a" + "\n" * 1_500_000 + "b", "c" + " " * 60_000 + "d e"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    found = {(r["id"], r["piece"]): r for r in packing.pack_documents(docs).collect()}
+    for i, text in enumerate(texts):
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4")
+        pieces = [r for (key, _), r in found.items() if key == i]
+        assert sum(r["length"] for r in pieces) == len(ids)
+        assert all(zlib.crc32(ids[r["start"]:r["start"] + r["length"]].tobytes()) == r["ids_crc32"] for r in pieces)
+
+
 def test_vectors_link_like_all_pairs(spark):
     rng = np.random.default_rng(5)
     x = rng.standard_normal((600, 16))
