@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import remainder, table
+from ledgerline.llm.common import WORD, remainder, table
 
 
 @dataclass(frozen=True)
@@ -29,7 +29,7 @@ class ToxicityModel:
     """Sizes of the network and of its training.
 
     ``train_rows`` bounds the labelled texts learned from, half of them toxic at most, and
-    ``train_words`` the words kept of all of them.
+    ``train_words`` the words taken from all of them, whatever their lengths.
     """
 
     window: int = 64
@@ -261,18 +261,43 @@ def _centre(network: Network, texts: list[list[bytes]], labels: np.ndarray) -> N
     network.w["bias"] += np.float32(np.log(network.model.cut / (1 - network.model.cut)) - cut)
 
 
+def thinned(text: str | None, words: int, window: int) -> str:
+    """``text``, or evenly spaced windows of it with about so many words in all if it has more."""
+    split = (text or "").split()
+    if len(split) <= words:
+        return text or ""
+    kept = np.linspace(0, len(split) // window, max(1, words // window), endpoint=False).astype(int)
+    return " ".join(" ".join(split[k * window:(k + 1) * window]) for k in kept)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, model: ToxicityModel) -> pd.DataFrame:
     """(text, toxic) of at most ``train_rows`` labelled rows, picked by a hash of the id.
 
-    Longer texts are left out once the sample holds ``train_words`` words.
+    Each label has half of ``train_words``.  Texts of any length are taken whole in the hash's
+    order until that is used up; the last one gives windows spread over all of it.
     """
     half = model.train_rows // 2
     known = labels.select(F.col("doc_id").alias("id"), "toxic").filter(F.col("toxic").isin(0, 1))
     picked = [known.filter(F.col("toxic") == t).orderBy(F.xxhash64("id")).limit(half) for t in (0, 1)]
-    chosen = picked[0].unionByName(picked[1])
-    short = docs.select(F.col("doc_id").alias("id"), "text").filter(F.length("text") <= 8 * model.train_words / half)
-    rows = short.join(F.broadcast(chosen), "id").toPandas().sort_values("id", kind="stable")
-    return rows[rows["text"].str.count(" ").cumsum() <= model.train_words]
+    chosen = F.broadcast(picked[0].unionByName(picked[1]))
+    rows = docs.select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text")).join(chosen, "id")
+    sizes = (rows.select("id", "toxic", F.xxhash64("id").alias("turn"), F.regexp_count("text", F.lit(WORD)).alias("words"))
+             .toPandas().sort_values(["turn", "words"], kind="stable").drop_duplicates("id"))
+    earlier = sizes.groupby("toxic")["words"].cumsum() - sizes["words"]
+    room = np.minimum(sizes["words"], model.train_words // 2 - earlier)
+    taken = sizes.assign(room=room)[(room > 0) | (sizes["words"] == 0)]
+    if taken.empty:
+        return pd.DataFrame({"text": [], "toxic": []})
+
+    def thin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = [thinned(t, n, model.window) for t, n in zip(batch["text"], batch["room"])]
+            yield batch[["id", "toxic"]].assign(text=texts)
+
+    kind = rows.schema["id"].dataType.simpleString()
+    rooms = docs.sparkSession.createDataFrame(taken[["id", "room"]].astype({"room": int}), f"id {kind}, room long")
+    found = rows.join(F.broadcast(rooms), "id").mapInPandas(thin, f"id {kind}, toxic int, text string").toPandas()
+    return found.sort_values(["id", "text"], kind="stable").drop_duplicates("id")
 
 
 def score_texts(docs: DataFrame, network: Network, id_col: str = "doc_id", text_col: str = "text",
