@@ -1,30 +1,30 @@
-"""Language-model scores from a maximum-entropy model over hashed features.
-
-The probability of a word is factored: that of its class after the words before, times
-that of the word within its class.  Classes are the most frequent words and, for the
-others, their endings.  A softmax over classes adds up the weights of three features: the
-last word, the last two words, and the word before the last (a skip).  Within a class, a
-word is as likely as its counts after the last word say, smoothed by its counts in the
-whole training corpus.
-
-Every distinct feature of the corpus has weights of its own, for the classes seen after it.
-They form a table spread over shards.  Texts are dealt into chunks; a chunk asks each shard
-for the features that it holds and works on them as one array.  First, chunks send their
-counts, which give the weights to start from.  In each round, every chunk then makes
-gradient updates over all its training texts, and shards average what the chunks send back.
-Last, chunks score their texts.  Both chunks and shards are of bounded size, so their
-number grows with the corpus.
+"""Language-model scores from a hashed maximum-entropy model.
+
+Every word has a code of two digits.  Frequent words have codes of their own, the others share
+one with words of a like ending.  The probability of a word is that of the code's first digit
+after the words before, times that of the second digit after those words and the first digit,
+times the word's share of its code's places in the corpus.  Both digits have a softmax that adds
+up weights of three features: the last word, the word before it (a skip), and the codes of both
+(an n-gram).  Features are hashed to rows of one table of weights.
+
+Texts are turned into numbers once and stored in blocks.  Words are counted exactly: each block
+sends its words to the shards that own them, which answer with the words' counts in the whole
+corpus.  Weights are learned by gradient updates over all training texts: every block learns on
+its own, then shards average each row by how often the blocks used it.  The table's rows and the
+blocks' size both grow with the square root of the corpus, so that blocks get fewer compared with
+the corpus, and what they exchange stays in proportion to it.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,30 +35,53 @@ END = b" "  # closes every text; no word can be a blank
 
 @dataclass(frozen=True)
 class MaxentSettings:
-    """Sizes of the model and of the parts that it is learned in."""
-
-    classes: int = 48
-    frequent: int = 15
-    rounds: int = 2
+    """Sizes of the model.  ``rows`` and ``block_tokens`` count per square root of the corpus' tokens."""
+
+    digits: int = 32                 # values of each digit of a code
+    endings: int = 128               # codes that words without one of their own share
+    rows: float = 16.0
+    block_tokens: float = 400.0
+    most_block_tokens: int = 12_000_000   # bounds a task's memory
+    rounds: int = 1
     batch: int = 4096
-    rate: float = 0.2
-    prior: float = 10.0          # places for which the usual shares of classes and words count
-    chunk_rows: int = 1000
-    shard_chunks: int = 8        # a shard holds about as many features as so many chunks
+    rate: float = 0.8
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    """The frequent words with their classes, and each class's training tokens and distinct words."""
+class Codes:
+    """Codes of words, and what the training texts say about them."""
 
-    frequent: dict[bytes, int]
-    tokens: np.ndarray
-    distinct: np.ndarray
+    own: np.ndarray                  # hashes of words with codes of their own, ascending
+    numbers: np.ndarray              # their codes
+    tokens: np.ndarray               # places of each code
+    distinct: np.ndarray             # words of each code
+    settings: MaxentSettings
 
+    def of(self, keys: np.ndarray, endings: np.ndarray) -> np.ndarray:
+        """Codes of words by hash and ending."""
+        at = np.minimum(np.searchsorted(self.own, keys), len(self.own) - 1)
+        shared = self.settings.digits ** 2 - self.settings.endings + endings.astype(np.int64)
+        return np.where(self.own[at] == keys, self.numbers[at], shared)
 
-KINDS = 3
-SHARES = np.array([0.5, 0.4, 0.4])   # kinds of features overlap, so each gets part of the say
-MESSAGE = "chunk int, shard int, n_keys int, n_entries int, keys binary, entries binary, n binary, weights binary"
+    def usual(self) -> tuple[np.ndarray, np.ndarray]:
+        """Logarithms of how often each first digit comes, and each second one after it."""
+        places = (self.tokens + 1.0).reshape(self.settings.digits, -1)
+        first = places.sum(1)
+        return np.log(first / first.sum()).astype(np.float32), np.log(places / first[:, None]).astype(np.float32)
+
+
+def packed(values: np.ndarray) -> bytes:
+    """Whole numbers by byte planes, without the highest ones if those are all zero."""
+    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T
+    return planes[:(int(values.max(initial=1)).bit_length() + 7) // 8].tobytes()
+
+
+def unpacked(data: bytes, size: int) -> np.ndarray:
+    planes = np.zeros((size, 8), dtype=np.uint8)
+    if size:
+        given = np.frombuffer(data, dtype=np.uint8).reshape(-1, size)
+        planes[:, :len(given)] = given.T
+    return planes.view("<u8").ravel()
 
 
 def text_words(text: str | None) -> list[bytes]:
@@ -67,206 +90,203 @@ def text_words(text: str | None) -> list[bytes]:
     return words
 
 
-def word_classes(words: list[bytes], frequent: dict[bytes, int], classes: int) -> np.ndarray:
-    """Class of each distinct word; the first ones are the end's and the frequent words'."""
-    own = 1 + len(frequent)
-    return np.array([0 if w == END else frequent[w] if w in frequent else
-                     own + (w[-1] * 31 + (w[-2] if len(w) > 1 else 0) * 17) % (classes - own) for w in words])
+def word_hash(word: bytes) -> int:
+    return xxhash.xxh64_intdigest(word)
 
 
 @dataclass
-class Batch:
-    """Texts as numbers: distinct words, each place's word, the texts' sizes and features."""
+class Block:
+    """Texts as numbers: hashes and endings of distinct words, and each place's word."""
 
-    words: list[bytes]
-    numbers: np.ndarray
+    keys: np.ndarray
+    endings: np.ndarray
+    places: np.ndarray
     sizes: np.ndarray
-    keys: np.ndarray             # distinct features in order; the last two bits are the kind
-    features: np.ndarray         # (places, KINDS) positions in keys
+    learns: np.ndarray               # whether each text is a training text
 
+    def row(self) -> dict:
+        """As the columns of BLOCK."""
+        steps = np.diff(self.keys, prepend=np.uint64(0))
+        return {"n_keys": len(self.keys), "keys": packed(steps), "endings": self.endings.astype(np.uint8).tobytes(),
+                "n_places": len(self.places), "places": packed(self.places), "sizes": self.sizes.astype("<u4").tobytes(),
+                "learns": self.learns.tobytes()}
 
-def as_batch(texts: list[str | None]) -> Batch:
-    split = [text_words(t) for t in texts]
-    sizes = np.array([len(t) for t in split])
-    numbers, words = pd.factorize(np.array([w for t in split for w in t], dtype=object))
-    words = list(words)
-    code = np.array([xxhash.xxh64_intdigest(w) for w in words], dtype=np.uint64)[numbers]
-    first = np.cumsum(sizes) - sizes
-    last, before = np.roll(code, 1), np.roll(code, 2)
-    last[first] = before[first] = 0                      # nothing comes before a text
-    before[np.minimum(first + 1, len(code) - 1)[sizes > 1]] = 0
-    both = (last ^ (before >> np.uint64(29)) ^ before * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xC2B2AE3D27D4EB4F)
-    mixed = np.stack([last, both ^ (both >> np.uint64(32)), before], axis=1)
-    mixed = (mixed & ~np.uint64(3)) | np.arange(KINDS, dtype=np.uint64)
-    at, keys = pd.factorize(mixed.ravel())
-    order = np.argsort(keys)
-    place = np.empty(len(keys), dtype=np.int32)
-    place[order] = np.arange(len(keys), dtype=np.int32)
-    return Batch(words, numbers, sizes, keys[order], place[at].reshape(-1, KINDS))
+    @staticmethod
+    def read(row) -> Block:
+        return Block(unpacked(row.keys, row.n_keys).cumsum(dtype=np.uint64), np.frombuffer(row.endings, np.uint8),
+                     unpacked(row.places, row.n_places).astype(np.int64), np.frombuffer(row.sizes, "<u4").astype(np.int64),
+                     np.frombuffer(row.learns, bool))
 
+    def counts(self) -> np.ndarray:
+        """Places of each word in the training texts."""
+        return np.bincount(self.places[np.repeat(self.learns, self.sizes)], minlength=len(self.keys))
 
-def packed(values: np.ndarray) -> bytes:
-    """Whole numbers by byte planes, without the highest ones if those are all zero."""
-    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T
-    return planes[:(int(values.max(initial=1)).bit_length() + 7) // 8].tobytes()
 
-
-def unpacked(data: bytes, size: int) -> np.ndarray:
-    planes = np.zeros((size, 8), dtype=np.uint8)
-    if size:
-        given = np.frombuffer(data, dtype=np.uint8).reshape(-1, size)
-        planes[:, :len(given)] = given.T
-    return planes.view("<u8").ravel()
+BLOCK = ("n_keys long, keys binary, endings binary, n_places long, places binary, sizes binary, learns binary")
 
 
-def steps(ordered: np.ndarray) -> np.ndarray:
-    """Differences of ascending numbers, which pack well; cumsum() turns them back."""
-    return np.diff(ordered.astype(np.uint64), prepend=np.uint64(0))
+def as_block(batches: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]) -> Block:
+    """One block of parts that each have their own distinct words."""
+    keys, first, at = np.unique(np.concatenate([b[0] for b in batches]), return_index=True, return_inverse=True)
+    start = np.cumsum([0, *(len(b[0]) for b in batches)])
+    return Block(keys, np.concatenate([b[1] for b in batches])[first],
+                 np.concatenate([at[s + b[2]] for s, b in zip(start, batches)]),
+                 np.concatenate([b[3] for b in batches]), np.concatenate([b[4] for b in batches]))
 
 
-def class_scores(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Scores of the classes at every place, the highest one being zero."""
+def numbered(texts: list[str | None], learns: np.ndarray, endings: int) -> tuple:
+    """Hashes and endings of the texts' distinct words, each place's word, sizes and ``learns``."""
+    split = [text_words(t) for t in texts]
+    places, words = pd.factorize(np.array([w for t in split for w in t], dtype=object))
+    return (np.array([word_hash(w) for w in words], dtype=np.uint64),
+            np.array([(w[-1] * 31 + (w[-2] if len(w) > 1 else 0) * 17) % endings for w in words]),
+            places, np.array([len(t) for t in split]), np.asarray(learns, dtype=bool))
+
+
+def _mixed(codes: np.ndarray, rows: int) -> np.ndarray:
+    codes = codes * np.uint64(0x9E3779B97F4A7C15)
+    return ((codes >> np.uint64(32)) * np.uint64(rows) >> np.uint64(32)).astype(np.int32)
+
+
+class Examples:
+    """Digits and features of the places of a block."""
+
+    def __init__(self, block: Block, codes: Codes, rows: int, training_only: bool):
+        of_word, digits = codes.of(block.keys, block.endings), codes.settings.digits
+        begins = np.zeros(len(block.places), dtype=bool)
+        begins[np.cumsum(block.sizes) - block.sizes] = True
+        # A text's first word comes after the end of another one; the second one skips to it.
+        end = np.searchsorted(block.keys, np.uint64(word_hash(END)))
+        last = np.where(begins, end, np.roll(block.places, 1))
+        before = np.where(begins | np.roll(begins, 1), end, np.roll(block.places, 2))
+        some = np.repeat(block.learns, block.sizes) if training_only else slice(None)
+        self.code, last, before = of_word[block.places[some]], last[some], before[some]
+        self.first, self.second = self.code // digits, self.code % digits
+        pair = (of_word[last] * digits ** 2 + of_word[before]).astype(np.uint64)
+        contexts = [block.keys[last], block.keys[before] * np.uint64(3) + np.uint64(1), pair * np.uint64(0xC2B2AE3D27D4EB4F)]
+        salt = (self.first.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
+        self.for_first = np.stack([_mixed(c, rows) for c in contexts], axis=1)
+        self.for_second = np.stack([_mixed(c ^ salt, rows) for c in contexts], axis=1)
+
+
+def digit_scores(weights: np.ndarray, features: np.ndarray, usual: np.ndarray) -> np.ndarray:
+    """Logarithms of each value's probability, up to a constant that makes the highest one zero."""
     scores = weights[features[:, 0]]
-    for kind in range(1, KINDS):
-        scores += weights[features[:, kind]]
-    scores += bias
+    for k in range(1, features.shape[1]):
+        scores += weights[features[:, k]]
+    scores += usual
     scores -= scores.max(1, keepdims=True)
     return scores
 
 
-def descend(weights: np.ndarray, seen: np.ndarray, trust: np.ndarray, bias: np.ndarray, features: np.ndarray,
-            classes: np.ndarray, settings: MaxentSettings) -> None:
-    """Gradient steps over all places given, on the weights of ``seen`` pairs of feature and class.
-
-    ``trust`` is below one for rare features, which stay nearer to what their counts say.
-    """
-    order = np.random.default_rng(0).permutation(len(classes))
+def learn(weights: np.ndarray, examples: Examples, codes: Codes) -> np.ndarray:
+    """Gradient steps over all ``examples``, in random order; returns how often each row was used."""
+    settings, (first, second) = codes.settings, codes.usual()
+    squares = np.full(len(weights), 1e-2, dtype=np.float32)
+    order = np.random.default_rng(0).permutation(len(examples.code))
     for k in range(0, len(order), settings.batch):
         some = order[k:k + settings.batch]
-        error = np.exp(class_scores(weights, bias, features[some]))
-        error /= error.sum(1, keepdims=True)
-        error[np.arange(len(some)), classes[some]] -= 1
-        for kind in range(KINDS):
-            at = features[some, kind]
-            by_row = np.argsort(at, kind="stable")
-            at = at[by_row]
-            start = np.nonzero(np.diff(at, prepend=-1))[0]
-            rows, n = at[start], np.diff(start, append=len(at))
-            change, many = error[by_row[start]], n > 1
-            if many.any():                               # most features have one place, which needs no sum
-                ends = np.cumsum(n[many])
-                change[many] = np.add.reduceat(error[by_row[np.repeat(many, n)]], ends - n[many], axis=0)
-            change *= (settings.rate * trust[rows] / np.sqrt(n + 1.0)).astype(np.float32)[:, None]
-            change *= seen[rows]
-            weights[rows] -= change
-
-
-def _vocabulary(texts: DataFrame, settings: MaxentSettings) -> Vocabulary:
-    """Frequent words and sums by class, from the words of all ``texts``."""
-    k = settings.classes
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter[bytes] = Counter()
-        for rows in batches:
-            for text in rows["text"]:
-                counts.update(text_words(text))
-                if len(counts) > 500_000:
-                    yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
-                    counts.clear()
-        yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
-
-    words = kept_result(texts.select("text").mapInPandas(count, "word binary, n long")
-                        .groupBy("word").agg(F.sum("n").alias("n")))
-    top = words.filter(F.col("word") != F.lit(END)).orderBy(F.desc("n"), "word").limit(settings.frequent).collect()
-    frequent = {bytes(r["word"]): i + 1 for i, r in enumerate(top)}
-
-    def by_class(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            if len(rows):
-                of = word_classes([bytes(w) for w in rows["word"]], frequent, k)
-                yield pd.DataFrame({"class": range(k), "tokens": np.bincount(of, rows["n"], k).astype(np.int64),
-                                    "distinct": np.bincount(of, minlength=k)})
-
-    sums = (words.mapInPandas(by_class, "class int, tokens long, distinct long")
-            .groupBy("class").agg(F.sum("tokens"), F.sum("distinct")).collect())
-    tokens, distinct = np.zeros(k), np.zeros(k)
-    for number, n, different in sums:
-        tokens[number], distinct[number] = n, different
-    return Vocabulary(frequent, tokens, distinct)
-
-
-def _summed(classes: int):
-    """What a shard does: add up the chunks' entries, and answer each chunk for its features."""
+        digit = examples.first[some]
+        for features, usual, target in ((examples.for_first[some], first, digit),
+                                        (examples.for_second[some], second[digit], examples.second[some])):
+            error = np.exp(digit_scores(weights, features, usual))
+            error /= error.sum(1, keepdims=True)
+            error[np.arange(len(some)), target] -= 1
+            flat = features.ravel()
+            by_row = np.argsort(flat, kind="stable")
+            flat = flat[by_row]
+            start = np.nonzero(np.diff(flat, prepend=-1))[0]
+            rows = flat[start]
+            change = np.add.reduceat(error[by_row // features.shape[1]], start, axis=0)
+            squares[rows] += np.einsum("ij,ij->i", change, change)
+            weights[rows] -= change * (settings.rate / np.sqrt(squares[rows]))[:, None]
+    used = np.bincount(examples.for_first.ravel(), minlength=len(weights))
+    return used + np.bincount(examples.for_second.ravel(), minlength=len(weights))
+
+
+STEP = 16.0                          # weights are exchanged in sixteenths, as bytes
+WORDS = "block long, shard int, n_keys long, keys binary, endings binary, n binary"
+WEIGHTS = "block long, shard int, weights binary, used binary"
+
+
+def _cuts(rows: int, shards: int) -> np.ndarray:
+    return np.arange(shards + 1) * rows // shards
+
+
+def _word_messages(rows: pd.DataFrame, shards: int) -> pd.DataFrame:
+    """What each block tells each shard: the words that it owns, with their counts."""
+    out = []
+    for row in rows.itertuples():
+        block = Block.read(row)
+        n, owner = block.counts(), ((block.keys >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
+        edges = np.searchsorted(owner, np.arange(shards + 1))
+        for shard, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
+            if b > a:
+                out.append((row.block, shard, b - a, packed(np.diff(block.keys[a:b], prepend=np.uint64(0))),
+                            block.endings[a:b].tobytes(), packed(n[a:b])))
+    return pd.DataFrame(out, columns=["block", "shard", "n_keys", "keys", "endings", "n"])
+
+
+def _counted(settings: MaxentSettings):
+    """What a shard does with words: answer each block, and sum up its own in a row for block -1."""
+    own = settings.digits ** 2 - settings.endings
 
     def add(sent: pd.DataFrame) -> pd.DataFrame:
         keys = [unpacked(m.keys, m.n_keys).cumsum(dtype=np.uint64) for m in sent.itertuples()]
-        known, at = np.unique(np.concatenate(keys), return_inverse=True)
-        at = np.split(at, np.cumsum([len(x) for x in keys])[:-1])
-        entries = [unpacked(m.entries, m.n_entries).cumsum(dtype=np.uint64).astype(np.int64) for m in sent.itertuples()]
-        entries = np.concatenate([rows[e // classes] * classes + e % classes for rows, e in zip(at, entries)])
-        n = np.concatenate([unpacked(m.n, m.n_entries) for m in sent.itertuples()])
-        pairs, pair = np.unique(entries, return_inverse=True)
-        n = np.bincount(pair, n, len(pairs)).astype(np.int64)
-        weights = np.frombuffer(b"".join(sent["weights"]), dtype=np.float16)
-        if len(weights):
-            weights = np.bincount(pair, weights, len(pairs)).astype(np.float16)
-        start = np.searchsorted(pairs, np.arange(len(known) + 1) * classes)
-        out = []
-        for chunk, shard, rows in zip(sent["chunk"], sent["shard"], at):
-            sizes = start[rows + 1] - start[rows]
-            of = np.repeat(np.arange(len(rows)), sizes)
-            those = np.arange(len(of)) + np.repeat(start[rows] - np.cumsum(sizes) + sizes, sizes)
-            out.append((chunk, shard, len(rows), len(of), packed(steps(rows)),
-                        packed(steps(of * classes + pairs[those] % classes)), packed(n[those]),
-                        weights[those].tobytes() if len(weights) else b""))
-        return pd.DataFrame(out, columns=sent.columns)
+        known, first, at = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+        n = np.bincount(at, np.concatenate([unpacked(m.n, m.n_keys) for m in sent.itertuples()]), len(known)).astype(np.int64)
+        endings = np.frombuffer(b"".join(sent["endings"]), np.uint8)[first]
+        answers = [packed(n[part]) for part in np.split(at, np.cumsum([len(k) for k in keys])[:-1])]
+        top = np.lexsort((known, -n))[:own]
+        top = top[n[top] > 0]
+        sums = np.concatenate([np.bincount(endings, n, settings.endings), np.bincount(endings, n > 0, settings.endings)])
+        summary = (-1, sent["shard"].iloc[0], len(top), known[top].tobytes(), endings[top].tobytes(),
+                   np.concatenate([n[top], sums.astype(np.int64)]).tobytes())
+        out = sent.assign(n=answers, keys=b"", endings=b"")
+        return pd.concat([out, pd.DataFrame([summary], columns=sent.columns)])
 
     return add
 
 
-def _messages(chunk: int, shards: np.ndarray, sizes: np.ndarray, keys: list[bytes], entries: np.ndarray, n: np.ndarray,
-              weights: np.ndarray | None, classes: int) -> pd.DataFrame:
-    """A row for each shard that the chunk has features of; ``entries`` number them through all shards."""
-    first = np.cumsum(sizes) - sizes
-    cuts = np.searchsorted(entries, np.append(first, sizes.sum()) * classes)
-    rows = []
-    for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
-        rows.append((chunk, shards[i], sizes[i], b - a, keys[i], packed(steps(entries[a:b] - first[i] * classes)),
-                     packed(n[a:b]), b"" if weights is None else weights[a:b].astype(np.float16).tobytes()))
-    return pd.DataFrame(rows, columns=["chunk", "shard", "n_keys", "n_entries", "keys", "entries", "n", "weights"])
+def _codes(summaries: list, settings: MaxentSettings) -> Codes:
+    """Codes from the shards' summaries, which list at most as many words each as have their own codes."""
+    own, total = settings.digits ** 2 - settings.endings, settings.digits ** 2
+    keys, endings, n = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint8)], [np.zeros(0, np.int64)]
+    sums = np.zeros((2, settings.endings))
+    for row in summaries:
+        numbers = np.frombuffer(row["n"], np.int64)
+        keys.append(np.frombuffer(row["keys"], np.uint64))
+        endings.append(np.frombuffer(row["endings"], np.uint8))
+        n.append(numbers[:row["n_keys"]])
+        sums += numbers[row["n_keys"]:].reshape(2, -1)
+    keys, endings, n = map(np.concatenate, (keys, endings, n))
+    # The end of a text has the first code, even where there is no training text.
+    end = np.uint64(word_hash(END))
+    ends = n[keys == end].sum()
+    top = np.lexsort((keys, -n))
+    top = top[keys[top] != end][:own - 1]
+    tokens, distinct = np.zeros(total), np.ones(total)
+    np.subtract.at(sums[0], endings[top], n[top])
+    np.subtract.at(sums[1], endings[top], 1)
+    if ends:
+        sums[:, endings[keys == end][0]] -= ends, 1
+    tokens[0], tokens[1:1 + len(top)] = ends, n[top]
+    tokens[own:], distinct[own:] = sums
+    distinct[1 + len(top):own] = 0
+    distinct[0] = ends > 0
+    keys = np.concatenate([[end], keys[top]])
+    order = np.argsort(keys)
+    return Codes(keys[order], order, tokens, distinct, settings)
 
 
-@dataclass
-class Part:
-    """A chunk's texts with what the shards know of their features."""
-
-    batch: Batch
-    classes: np.ndarray          # of each place's word
-    learns: np.ndarray           # whether each place is in a training text
-    sent: pd.DataFrame
-    entries: np.ndarray          # feature * classes + class, for all pairs seen in training texts
-    n: np.ndarray
-    weights: np.ndarray          # (features, classes)
-    bias: np.ndarray
-
-
-def _part(chunk: pd.DataFrame, sent: pd.DataFrame, words: Vocabulary, settings: MaxentSettings) -> Part:
-    k, batch, sent = settings.classes, as_batch(chunk["text"].tolist()), sent.sort_values("shard")
-    first = (sent["n_keys"].cumsum() - sent["n_keys"]).to_numpy()
-    entries = np.concatenate([unpacked(m.entries, m.n_entries).cumsum(dtype=np.uint64).astype(np.int64) + a * k
-                              for m, a in zip(sent.itertuples(), first)])
-    n = np.concatenate([unpacked(m.n, m.n_entries) for m in sent.itertuples()]).astype(np.float64)
-    usual = (words.tokens + 1) / (words.tokens + 1).sum()
-    values = np.frombuffer(b"".join(sent["weights"]), dtype=np.float16)
-    if not len(values):
-        # Compared with a class that was never seen after the feature, whose weight is zero.
-        kind = (batch.keys & np.uint64(3)).astype(np.int64)[entries // k]
-        values = SHARES[kind] * np.log1p(n / (settings.prior * usual[entries % k]))
-    weights = np.zeros((len(batch.keys), k), dtype=np.float32)
-    weights.ravel()[entries] = values
-    return Part(batch, word_classes(batch.words, words.frequent, k)[batch.numbers],
-                np.repeat(chunk["training"].to_numpy(dtype=bool), batch.sizes), sent, entries, n, weights,
-                np.log(usual).astype(np.float32))
+def _averaged(sent: pd.DataFrame) -> pd.DataFrame:
+    """What a shard does with weights: average each row by its use, and tell every block."""
+    used = np.stack([np.frombuffer(u, "<f4") for u in sent["used"]])
+    total = np.zeros((used.shape[1], len(sent["weights"].iloc[0]) // used.shape[1]), dtype=np.float32)
+    for weights, n in zip(sent["weights"], used):
+        total += np.frombuffer(weights, np.int8).reshape(total.shape) * n[:, None]
+    total /= np.maximum(used.sum(0), 1)[:, None]
+    return sent.assign(weights=np.rint(total).astype(np.int8).tobytes(), used=b"")
 
 
 def score_texts(docs: DataFrame, training: Column, settings: MaxentSettings = MaxentSettings(),
@@ -277,82 +297,103 @@ def score_texts(docs: DataFrame, training: Column, settings: MaxentSettings = Ma
     base_score (by corpus counts alone) and score, both as logarithms to base 10.
 
     A null text is an empty one, which has its end as its only token.  Words unknown to the
-    corpus get half a count.  Repeated rows each keep a row.  Extra columns are ignored; an
-    empty table gives an empty result.
+    corpus get half a count.  Long texts are scored whole; memory grows with the longest one.
+    Repeated rows each keep a row.  Extra columns are ignored; an empty table gives an empty result.
     """
-    k, chunks = settings.classes, docs.count() // settings.chunk_rows + 1
-    shards = chunks // settings.shard_chunks + 1
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                        F.coalesce(training, F.lit(False)).alias("training"))
-    words = _vocabulary(rows.filter("training"), settings)
-    # Rows with equal ids may be many, so the text has a say in the chunk too.
-    chunked = rows.withColumn("chunk", F.pmod(F.xxhash64("id", "text"), F.lit(chunks)).cast("int"))
-
-    def count(chunk: pd.DataFrame) -> pd.DataFrame:
-        batch = as_batch(chunk["text"].tolist())
-        learns = np.repeat(chunk["training"].to_numpy(dtype=bool), batch.sizes)
-        classes = word_classes(batch.words, words.frequent, k)[batch.numbers]
-        entries, n = np.unique(batch.features[learns].astype(np.int64) * k + classes[learns][:, None], return_counts=True)
-        owner = ((batch.keys >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
-        held, start, sizes = np.unique(owner, return_index=True, return_counts=True)
-        keys = [packed(steps(batch.keys[a:a + size])) for a, size in zip(start, sizes)]
-        return _messages(chunk["chunk"].iloc[0], held, sizes, keys, entries, n, None, k)
-
-    def update(chunk: pd.DataFrame, sent: pd.DataFrame) -> pd.DataFrame:
-        """The chunk's own weights, each times the chunk's share of the feature's places."""
-        part = _part(chunk, sent, words, settings)
-        size, row = len(part.batch.keys), part.entries // k
-        seen = np.zeros(part.weights.shape, dtype=bool)
-        seen.ravel()[part.entries] = True
-        total = np.bincount(row, part.n, size)
-        features, classes = part.batch.features[part.learns], part.classes[part.learns]
-        descend(part.weights, seen, total / (total + settings.prior), part.bias, features, classes, settings)
-        own = np.bincount(features.ravel(), minlength=size)
-        here, n = np.unique(features.astype(np.int64) * k + classes[:, None], return_counts=True)
-        counts = np.zeros(len(part.entries), dtype=np.int64)
-        counts[np.searchsorted(part.entries, here)] = n
-        kept = own[row] > 0
-        entries, row = part.entries[kept], row[kept]
-        return _messages(chunk["chunk"].iloc[0], part.sent["shard"].to_numpy(), part.sent["n_keys"].to_numpy(),
-                         part.sent["keys"].tolist(), entries, counts[kept],
-                         part.weights.ravel()[entries] * own[row] / total[row], k)
-
-    kind = rows.schema["id"].dataType.simpleString()
-    whole = words.tokens.sum() + 0.5 * (words.distinct.sum() + 1)
-
-    def score(chunk: pd.DataFrame, sent: pd.DataFrame) -> pd.DataFrame:
-        part = _part(chunk, sent, words, settings)
-        batch, classes, places = part.batch, part.classes, np.arange(len(part.classes))
-        chance = np.empty(len(places))
-        for i in range(0, len(places), 8192):
-            some = slice(i, i + 8192)
-            scores = class_scores(part.weights, part.bias, batch.features[some])
-            chance[some] = scores[np.arange(len(scores)), classes[some]] - np.log(np.exp(scores).sum(1))
-        # A word is the last one at the next place, so that place's features have its counts.
-        total = np.bincount(part.entries // k, part.n, len(batch.keys))
-        after = np.minimum(places + 1, len(places) - 1)
-        ends = np.cumsum(batch.sizes) - 1
-        n, pair = total[batch.features[after, 0]], total[batch.features[after, 1]]
-        n[ends] = words.tokens[0]
-        usual = (n + 0.5) / (words.tokens + 0.5 * (words.distinct + 1))[classes]
-        context = batch.features[:, 0].astype(np.int64) * k + classes
-        at = np.minimum(np.searchsorted(part.entries, context), max(0, len(part.entries) - 1))
-        follows = np.where(part.entries[at] == context, part.n[at], 0.0) if len(part.entries) else np.zeros(len(places))
-        within = (pair + settings.prior * usual) / (follows + settings.prior)
-        within[classes <= len(words.frequent)] = 1.0     # these classes have one word each
-        start = ends + 1 - batch.sizes
+    kind, digits = rows.schema["id"].dataType.simpleString(), settings.digits
+    # Words have about six bytes with the blank after them; sizes need no exact number.
+    tokens = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / 6 + 1
+    block_tokens = int(min(settings.most_block_tokens, settings.block_tokens * math.sqrt(tokens))) + 1
+    blocks = math.ceil(tokens / block_tokens)
+    table_rows = int(settings.rows * math.sqrt(tokens)) + 64
+    shards = blocks
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        number, parts, ids, size = TaskContext.get().partitionId() << 32, [], [], 0
+
+        def block() -> pd.DataFrame:
+            return pd.DataFrame([{"block": number, "ids": np.concatenate(ids), **as_block(parts).row()}])
+
+        for batch in batches:
+            pieces = (batch["text"].str.len().fillna(0).cumsum() // 2_000_000).to_numpy()
+            for _, piece in batch.groupby(pieces):
+                parts.append(numbered(piece["text"].tolist(), piece["training"].to_numpy(), settings.endings))
+                ids.append(piece["id"].to_numpy())
+                size += len(parts[-1][2])
+                if size >= block_tokens:
+                    yield block()
+                    number, parts, ids, size = number + 1, [], [], 0
+        if parts:
+            yield block()
+
+    stored = kept_result(rows.coalesce(blocks).mapInPandas(encode, f"block long, ids array<{kind}>, {BLOCK}"))
+    counted = kept_result(
+        stored.select("block", *[c.split()[0] for c in BLOCK.split(", ")])
+        .mapInPandas(lambda batches: (_word_messages(b, shards) for b in batches), WORDS)
+        .groupBy("shard").applyInPandas(_counted(settings), WORDS))
+    codes = _codes(counted.filter("block = -1").collect(), settings)
+    cuts = _cuts(table_rows, shards)
+
+    def weights_of(sent: pd.DataFrame) -> np.ndarray:
+        parts = sent[sent["weights"].notna()].sort_values("shard")["weights"]
+        if not len(parts):
+            return np.zeros((table_rows, digits), dtype=np.float32)
+        return np.frombuffer(b"".join(parts), np.int8).reshape(-1, digits).astype(np.float32) / np.float32(STEP)
+
+    def learned(row, weights: np.ndarray) -> pd.DataFrame:
+        used = learn(weights, Examples(Block.read(row), codes, table_rows, True), codes)
+        data = np.clip(np.rint(weights * STEP), -127, 127).astype(np.int8)
+        return pd.DataFrame([(row.block, shard, data[a:b].tobytes(), used[a:b].astype("<f4").tobytes())
+                             for shard, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]))],
+                            columns=["block", "shard", "weights", "used"])
+
+    def begin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                yield learned(row, np.zeros((table_rows, digits), dtype=np.float32))
+
+    def go_on(block: pd.DataFrame, sent: pd.DataFrame) -> pd.DataFrame:
+        return learned(next(block.itertuples()), weights_of(sent))
+
+    whole = codes.tokens.sum() + 0.5 * (codes.distinct.sum() + 1)
+
+    def score(block: pd.DataFrame, sent: pd.DataFrame) -> pd.DataFrame:
+        row, weights = next(block.itertuples()), weights_of(sent)
+        texts, (first, second) = Block.read(row), codes.usual()
+        told = sent[sent["n"].notna()].sort_values("shard")
+        n = np.concatenate([unpacked(m.n, int(m.n_keys)) for m in told.itertuples()]).astype(np.float64)[texts.places]
+        chance, step = np.empty(len(texts.places)), 1 << 16
+        examples = Examples(texts, codes, table_rows, False)
+        for k in range(0, len(chance), step):
+            some, total = slice(k, k + step), 0.0
+            digit = examples.first[some]
+            for features, usual, target in ((examples.for_first[some], first, digit),
+                                            (examples.for_second[some], second[digit], examples.second[some])):
+                scores = digit_scores(weights, features, usual)
+                total += scores[np.arange(len(digit)), target] - np.log(np.exp(scores).sum(1))
+            chance[some] = total
+        shared = examples.code >= digits ** 2 - settings.endings
+        within = np.where(shared, (n + 0.5) / (codes.tokens + 0.5 * (codes.distinct + 1))[examples.code], 1.0)
+        start = np.cumsum(texts.sizes) - texts.sizes
         return pd.DataFrame({
-            "id": chunk["id"].to_numpy(), "training": chunk["training"].to_numpy(), "n_tokens": batch.sizes,
-            "n_known": np.add.reduceat((n > 0).astype(np.int64), start), "train_tokens": int(words.tokens.sum()),
+            "id": row.ids, "training": texts.learns, "n_tokens": texts.sizes,
+            "n_known": np.add.reduceat((n > 0).astype(np.int64), start), "train_tokens": int(codes.tokens.sum()),
             "base_score": np.add.reduceat(np.log10((n + 0.5) / whole), start),
             "score": np.add.reduceat(chance / np.log(10) + np.log10(within), start)})
 
-    by_chunk = chunked.groupBy("chunk")
-    known = by_chunk.applyInPandas(count, MESSAGE).groupBy("shard").applyInPandas(_summed(k), MESSAGE)
-    for _ in range(settings.rounds):
-        known = (by_chunk.cogroup(known.groupBy("chunk")).applyInPandas(update, MESSAGE)
-                 .groupBy("shard").applyInPandas(_summed(k), MESSAGE))
-    return by_chunk.cogroup(known.groupBy("chunk")).applyInPandas(
+    told = counted.filter("block >= 0").select("block", "shard", "n_keys", "n")
+    by_block = stored.groupBy("block")
+    for turn in range(settings.rounds):
+        up = by_block.cogroup(weights.groupBy("block")).applyInPandas(go_on, WEIGHTS) if turn else \
+            stored.mapInPandas(begin, WEIGHTS)
+        weights = up.groupBy("shard").applyInPandas(_averaged, WEIGHTS)
+    if settings.rounds:
+        told = told.unionByName(weights.drop("used"), allowMissingColumns=True)
+    else:
+        told = told.withColumn("weights", F.lit(None).cast("binary"))
+    return by_block.cogroup(told.groupBy("block")).applyInPandas(
         score, f"id {kind}, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
                "score double")
 

@@ -143,17 +143,39 @@ def test_likelihood_learns_from_all_training_texts(spark, sf_small):
         found = maxent.score_texts(docs, F.col("doc_id") % 5 > 0, maxent.MaxentSettings(**sizes)).collect()
         return {r["id"]: r["score"] for r in found if r["training"]}
 
-    counted, parted = scores(rounds=0), scores(rounds=0, chunk_rows=20, shard_chunks=3)
-    assert all(parted[i] == pytest.approx(score, abs=1e-3 * (1 + abs(score))) for i, score in counted.items())
-    learned = scores(rounds=2, chunk_rows=20, shard_chunks=3)
-    assert sum(learned[i] > score for i, score in counted.items()) > 0.9 * len(counted)
+    counted, parted = scores(rounds=0), scores(rounds=0, block_tokens=20.0)
+    assert all(parted[i] == pytest.approx(score) for i, score in counted.items())
+    once, twice = scores(block_tokens=100.0), scores(rounds=2, block_tokens=100.0)
+    assert sum(once[i] > score for i, score in counted.items()) > 0.9 * len(counted)
+    assert sum(twice.values()) > sum(once.values()) > sum(counted.values())
 
 
 def test_likelihood_tells_words_of_a_class_apart_by_context(spark):
-    # Made-up texts; both last words have the same ending, and with it the same class.
+    # Made-up texts; both last words have the same ending and share their code's first digit.
     texts = ["salt boating", "pepper coating"] * 20 + ["salt boating", "salt coating"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    scored = maxent.score_texts(docs, F.col("doc_id") < 40, maxent.MaxentSettings(frequent=0))
+    scored = maxent.score_texts(docs, F.col("doc_id") < 40)
     found = {r["id"]: r for r in scored.filter("id >= 40").collect()}
     assert found[40]["base_score"] == pytest.approx(found[41]["base_score"])
     assert found[40]["score"] > found[41]["score"] + 0.1
+
+
+def test_toxicity_learns_from_long_texts_only(spark):
+    # Made-up texts of 3,000 words; the toxic ones have a few insults in one place.
+    rng = np.random.default_rng(0)
+    plain = ["river", "boat", "summer", "mill", "child", "bread", "stone", "garden", "winter", "road"]
+    rows = []
+    for i in range(60):
+        words = rng.choice(plain, 3000).astype(object)
+        if i % 2:
+            words[1000:1010] = "zorgful"
+        rows.append((i, " ".join(words), i % 2))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.ToxicityModel(epochs=4)
+    sample = toxicity.labelled_sample(docs, docs.select("doc_id", "toxic"), model)
+    assert len(sample) == 60 and sample["text"].str.count("zorgful").sum() == 300
+    network = toxicity.train(sample["text"].tolist(), sample["toxic"].to_numpy(), model)
+    scored = toxicity.score_texts(docs, network).collect()
+    assert all((r["score"] >= model.cut) == bool(r["id"] % 2) for r in scored)
+    tight = toxicity.labelled_sample(docs, docs.select("doc_id", "toxic"), toxicity.ToxicityModel(train_words=8000))
+    assert set(tight["toxic"]) == {0, 1} and tight["text"].str.split().str.len().sum() <= 8000
