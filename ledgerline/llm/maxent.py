@@ -37,11 +37,11 @@ END = b" "  # closes every text; no word can be a blank
 class MaxentSettings:
     """Sizes of the model.  ``rows`` and ``block_tokens`` count per square root of the corpus' tokens."""
 
-    digits: int = 32                 # values of each digit of a code
-    endings: int = 128               # codes that words without one of their own share
+    digits: int = 24                 # values of each digit of a code
+    endings: int = 64                # codes that words without one of their own share
     rows: float = 16.0
-    block_tokens: float = 400.0
-    most_block_tokens: int = 12_000_000   # bounds a task's memory
+    block_tokens: float = 200.0
+    most_block_tokens: int = 6_000_000   # bounds a task's memory
     rounds: int = 1
     batch: int = 4096
     rate: float = 0.8
@@ -67,7 +67,8 @@ class Codes:
         """Logarithms of how often each first digit comes, and each second one after it."""
         places = (self.tokens + 1.0).reshape(self.settings.digits, -1)
         first = places.sum(1)
-        return np.log(first / first.sum()).astype(np.float32), np.log(places / first[:, None]).astype(np.float32)
+        return (np.log(first / first.sum()).astype(np.float32)[None],
+                np.log(places / first[:, None]).astype(np.float32))
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -149,24 +150,32 @@ def _mixed(codes: np.ndarray, rows: int) -> np.ndarray:
 
 
 class Examples:
-    """Digits and features of the places of a block."""
+    """Digits and features of the places of a block; features are made for a few places at a time."""
 
     def __init__(self, block: Block, codes: Codes, rows: int, training_only: bool):
-        of_word, digits = codes.of(block.keys, block.endings), codes.settings.digits
+        self.keys, self.rows, self.digits = block.keys, rows, codes.settings.digits
+        self.of_word = codes.of(block.keys, block.endings).astype(np.int32)
         begins = np.zeros(len(block.places), dtype=bool)
         begins[np.cumsum(block.sizes) - block.sizes] = True
         # A text's first word comes after the end of another one; the second one skips to it.
-        end = np.searchsorted(block.keys, np.uint64(word_hash(END)))
-        last = np.where(begins, end, np.roll(block.places, 1))
-        before = np.where(begins | np.roll(begins, 1), end, np.roll(block.places, 2))
-        some = np.repeat(block.learns, block.sizes) if training_only else slice(None)
-        self.code, last, before = of_word[block.places[some]], last[some], before[some]
-        self.first, self.second = self.code // digits, self.code % digits
-        pair = (of_word[last] * digits ** 2 + of_word[before]).astype(np.uint64)
-        contexts = [block.keys[last], block.keys[before] * np.uint64(3) + np.uint64(1), pair * np.uint64(0xC2B2AE3D27D4EB4F)]
-        salt = (self.first.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
-        self.for_first = np.stack([_mixed(c, rows) for c in contexts], axis=1)
-        self.for_second = np.stack([_mixed(c ^ salt, rows) for c in contexts], axis=1)
+        end = np.int32(np.searchsorted(block.keys, np.uint64(word_hash(END))))
+        self.word = block.places.astype(np.int32)
+        self.last = np.where(begins, end, np.roll(self.word, 1))
+        self.before = np.where(begins | np.roll(begins, 1), end, np.roll(self.word, 2))
+        if training_only:
+            some = np.repeat(block.learns, block.sizes)
+            self.word, self.last, self.before = self.word[some], self.last[some], self.before[some]
+
+    def at(self, places: np.ndarray | slice) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For both digits at ``places``: rows of the features, the digit before and the digit."""
+        code, last, before = self.of_word[self.word[places]], self.last[places], self.before[places]
+        first, second = np.divmod(code, self.digits)
+        pair = self.of_word[last].astype(np.uint64) << np.uint64(20) | self.of_word[before].astype(np.uint64)
+        contexts = np.stack([self.keys[last], self.keys[before] * np.uint64(3) + np.uint64(1),
+                             pair * np.uint64(0xC2B2AE3D27D4EB4F)], axis=1)
+        salt = (first.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
+        none = np.zeros(len(code), dtype=np.int32)
+        return [(_mixed(contexts, self.rows), none, first), (_mixed(contexts ^ salt[:, None], self.rows), first, second)]
 
 
 def digit_scores(weights: np.ndarray, features: np.ndarray, usual: np.ndarray) -> np.ndarray:
@@ -181,27 +190,28 @@ def digit_scores(weights: np.ndarray, features: np.ndarray, usual: np.ndarray) -
 
 def learn(weights: np.ndarray, examples: Examples, codes: Codes) -> np.ndarray:
     """Gradient steps over all ``examples``, in random order; returns how often each row was used."""
-    settings, (first, second) = codes.settings, codes.usual()
-    squares = np.full(len(weights), 1e-2, dtype=np.float32)
-    order = np.random.default_rng(0).permutation(len(examples.code))
+    settings, usual = codes.settings, codes.usual()
+    squares, used = np.full(len(weights), 1e-2, dtype=np.float32), np.zeros(len(weights), dtype=np.float32)
+    order = np.random.default_rng(0).permutation(len(examples.word)).astype(np.int32)
     for k in range(0, len(order), settings.batch):
-        some = order[k:k + settings.batch]
-        digit = examples.first[some]
-        for features, usual, target in ((examples.for_first[some], first, digit),
-                                        (examples.for_second[some], second[digit], examples.second[some])):
-            error = np.exp(digit_scores(weights, features, usual))
+        for (features, given, target), known in zip(examples.at(order[k:k + settings.batch]), usual):
+            error = np.exp(digit_scores(weights, features, known[given]))
             error /= error.sum(1, keepdims=True)
-            error[np.arange(len(some)), target] -= 1
+            error[np.arange(len(target)), target] -= 1
             flat = features.ravel()
-            by_row = np.argsort(flat, kind="stable")
+            by_row = np.argsort(flat)
             flat = flat[by_row]
             start = np.nonzero(np.diff(flat, prepend=-1))[0]
-            rows = flat[start]
-            change = np.add.reduceat(error[by_row // features.shape[1]], start, axis=0)
+            rows, n = flat[start], np.diff(start, append=len(flat))
+            change, many = error[by_row[start] // features.shape[1]], n > 1
+            if many.any():                               # most rows are used once, which needs no sum
+                ends = np.cumsum(n[many])
+                change[many] = np.add.reduceat(error[by_row[np.repeat(many, n)] // features.shape[1]], ends - n[many], axis=0)
             squares[rows] += np.einsum("ij,ij->i", change, change)
-            weights[rows] -= change * (settings.rate / np.sqrt(squares[rows]))[:, None]
-    used = np.bincount(examples.for_first.ravel(), minlength=len(weights))
-    return used + np.bincount(examples.for_second.ravel(), minlength=len(weights))
+            change *= (settings.rate / np.sqrt(squares[rows]))[:, None]
+            weights[rows] -= change
+            used[rows] += n
+    return used
 
 
 STEP = 16.0                          # weights are exchanged in sixteenths, as bytes
@@ -361,21 +371,18 @@ def score_texts(docs: DataFrame, training: Column, settings: MaxentSettings = Ma
 
     def score(block: pd.DataFrame, sent: pd.DataFrame) -> pd.DataFrame:
         row, weights = next(block.itertuples()), weights_of(sent)
-        texts, (first, second) = Block.read(row), codes.usual()
+        texts, usual = Block.read(row), codes.usual()
         told = sent[sent["n"].notna()].sort_values("shard")
         n = np.concatenate([unpacked(m.n, int(m.n_keys)) for m in told.itertuples()]).astype(np.float64)[texts.places]
-        chance, step = np.empty(len(texts.places)), 1 << 16
+        chance, step = np.zeros(len(texts.places)), 1 << 14
         examples = Examples(texts, codes, table_rows, False)
         for k in range(0, len(chance), step):
-            some, total = slice(k, k + step), 0.0
-            digit = examples.first[some]
-            for features, usual, target in ((examples.for_first[some], first, digit),
-                                            (examples.for_second[some], second[digit], examples.second[some])):
-                scores = digit_scores(weights, features, usual)
-                total += scores[np.arange(len(digit)), target] - np.log(np.exp(scores).sum(1))
-            chance[some] = total
-        shared = examples.code >= digits ** 2 - settings.endings
-        within = np.where(shared, (n + 0.5) / (codes.tokens + 0.5 * (codes.distinct + 1))[examples.code], 1.0)
+            for (features, given, target), known in zip(examples.at(slice(k, k + step)), usual):
+                scores = digit_scores(weights, features, known[given])
+                chance[k:k + step] += scores[np.arange(len(target)), target] - np.log(np.exp(scores).sum(1))
+        code = examples.of_word[examples.word]
+        shared = code >= digits ** 2 - settings.endings
+        within = np.where(shared, (n + 0.5) / (codes.tokens + 0.5 * (codes.distinct + 1))[code], 1.0)
         start = np.cumsum(texts.sizes) - texts.sizes
         return pd.DataFrame({
             "id": row.ids, "training": texts.learns, "n_tokens": texts.sizes,
