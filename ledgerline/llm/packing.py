@@ -24,7 +24,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -91,7 +91,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, wit
 
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    ids = ", ids array<long>" if with_ids else ""
+    ids = ", ids array<int>" if with_ids else ""
     return rows.mapInPandas(of_batches, f"id {kind}, piece int, start long, length long, ids_crc32 long{ids}")
 
 
@@ -261,6 +261,21 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity:
     return pack_pieces(pieces, capacity)
 
 
+def packed_tokens(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = CAPACITY,
+                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """:func:`pack_documents` with each piece's token ids, and copy, which tells equal pieces apart.
+
+    A sequence is the ids of its pieces in order of offset.  A document that comes several times
+    has copies 1, 2 and so on of every piece.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    keys = ["id", "piece", "start", "length", "ids_crc32"]
+    copy = F.row_number().over(Window.partitionBy(*keys).orderBy("piece"))
+    places = pack_documents(docs, folder, capacity, id_col, text_col).withColumn("copy", copy)
+    ids = token_pieces(docs, os.path.join(folder, VOCABULARY), capacity, True, id_col, text_col).withColumn("copy", copy)
+    return places.join(ids, [*keys, "copy"])
+
+
 def document_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document's pieces in sequences of 2048 tokens."""
     return pack_documents(table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
