@@ -42,8 +42,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packing.pack_documents(docs).withColumnRenamed("id", "doc_id")
+    """Training sequences: token ids of each piece of each document, and where they lie.
+
+    A document that the mix takes twice has pieces with copy 1 and 2, or of other lengths.
+    """
+    return packing.packed_tokens(docs).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [

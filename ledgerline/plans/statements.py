@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.calendar import utc_month
+from ledgerline.functions.calendar import utc_day, utc_month
 from ledgerline.functions.text import normalised_label
 from ledgerline.plans.curate import CLEAN_TRANSACTIONS_SQL, cleaned
 from ledgerline.sources.tables import raw_table
@@ -85,3 +85,41 @@ SELECT account_id, month, transactions, round(closing - money_in + money_out, 2)
        round(money_in, 2) AS money_in, round(money_out, 2) AS money_out, round(closing, 2) AS closing_balance
 FROM b
 """
+
+
+# The last day that average balances are kept for.
+LAST_DAY = "2025-12-31"
+
+
+def average_daily_balances(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per account and UTC month: mean and lowest end-of-day balance, and days that end below zero.
+
+    Transactions are reduced to one row per account and day.  Each day's balance then holds until
+    the next day with transactions, so a stretch of equal days counts by its length in each month
+    it touches, and months without transactions are there too.  Accounts with an opening balance
+    start with January 2024, others with the month of their first transaction.
+    """
+    openings = (spark.read.schema("account_id string, opening_balance double")
+                .parquet(raw_table(source_dir, "account_opening_balances")))
+    start = F.when(F.abs("opening_balance") < float("inf"), F.col("opening_balance")).otherwise(0.0)
+    nets = (movements(cleaned(spark, source_dir, "transactions"))
+            .groupBy("account_id", utc_day("transaction_date").alias("day"))
+            .agg(F.sum(F.col("money_in") - F.col("money_out")).alias("net")))
+    # Every account gets a row on the first day of its first month.
+    first = (nets.groupBy("account_id").agg(F.min("day").alias("day"))
+             .join(openings.select("account_id"), "account_id", "left_anti")
+             .select("account_id", F.trunc("day", "month").alias("day"), F.lit(0.0).alias("net")))
+    opened = openings.select("account_id", F.lit(OPENED_AT.date()).alias("day"), start.alias("net"))
+    days = (nets.unionByName(first).unionByName(opened).filter(F.col("day") <= F.lit(LAST_DAY).cast("date"))
+            .groupBy("account_id", "day").agg(F.sum("net").alias("net")))
+    in_order = Window.partitionBy("account_id").orderBy("day")
+    end = F.date_add(F.lit(LAST_DAY).cast("date"), 1)
+    held = days.select("account_id", "day", F.coalesce(F.lead("day").over(in_order), end).alias("until"),
+                       F.round(F.sum("net").over(in_order), 2).alias("balance"))
+    months = held.withColumn("month", F.explode(F.sequence(
+        F.trunc("day", "month"), F.trunc(F.date_sub("until", 1), "month"), F.expr("interval 1 month"))))
+    n = F.datediff(F.least("until", F.add_months("month", 1)), F.greatest("day", "month"))
+    return (months.withColumn("n", n).groupBy("account_id", "month")
+            .agg((F.sum(F.col("balance") * F.col("n")) / F.sum("n")).alias("average_balance"),
+                 F.min("balance").alias("lowest_balance"),
+                 F.sum(F.when(F.col("balance") < 0, F.col("n")).otherwise(0)).alias("overdrawn_days")))
