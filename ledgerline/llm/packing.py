@@ -76,18 +76,23 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, wit
     end, so that only the first piece may be shorter.
     """
 
+    columns = ["id", "piece", "start", "length", "ids_crc32", *(["ids"] if with_ids else [])]
+
     def of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            out = []
+            out, held = [], 0
             for key, text in zip(rows["id"], rows["text"]):
                 ids = array("I", token_ids(text, vocabulary))
                 ids.append(END)
                 ends = range(len(ids) % capacity or capacity, len(ids) + 1, capacity)
                 for piece, end in enumerate(ends):
                     part = ids[max(0, end - capacity) if piece else 0:end]
-                    out.append((key, piece, end - len(part), len(part), zlib.crc32(part), part if with_ids else None))
-            frame = pd.DataFrame(out, columns=["id", "piece", "start", "length", "ids_crc32", "ids"])
-            yield frame if with_ids else frame.drop(columns="ids")
+                    out.append((key, piece, end - len(part), len(part), zlib.crc32(part), *([part] if with_ids else [])))
+                held += len(ids) if with_ids else 0
+                if held >= 1 << 20:                          # pieces with ids leave in parts of bounded size
+                    yield pd.DataFrame(out, columns=columns)
+                    out, held = [], 0
+            yield pd.DataFrame(out, columns=columns)
 
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
