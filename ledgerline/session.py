@@ -23,7 +23,7 @@ def cluster_conf(input_bytes: int, total_cores: int, target_partition_bytes: int
     AQE then coalesces partitions that turn out small.  Joins broadcast a
     side only when its measured size is below ``broadcast_bytes``.
     ``spark.checkpoint.dir`` is left to the cluster: it must name a folder
-    shared by all executors.
+    shared by all executors.  Checkpoints there are removed once a session no longer needs them.
     """
     partitions = max(3 * total_cores, math.ceil(input_bytes / target_partition_bytes))
     return {
@@ -38,6 +38,7 @@ def cluster_conf(input_bytes: int, total_cores: int, target_partition_bytes: int
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(min(target_partition_bytes, 512 * MB)),
         "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }

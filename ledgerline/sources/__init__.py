@@ -1,6 +1,6 @@
 """Reading and writing tables: raw extracts, curated Parquet, stored versions."""
 
-from ledgerline.sources.csv import HeaderMismatch, header_matches, read_csv, read_header
+from ledgerline.sources.csv import HeaderMismatch, read_csv, read_header
 from ledgerline.sources.tables import raw_table, read_raw, read_table, write_table
 from ledgerline.sources.versioned import VersionedTable
 from ledgerline.sources.workspace import Workspace
@@ -9,7 +9,6 @@ __all__ = [
     "HeaderMismatch",
     "VersionedTable",
     "Workspace",
-    "header_matches",
     "raw_table",
     "read_csv",
     "read_header",

@@ -69,11 +69,6 @@ def read_header(spark: SparkSession, path: str) -> list[str] | None:
     return [("" if v is None else v) for v in first[0]]
 
 
-def header_matches(header: list[str] | None, schema: StructType) -> bool:
-    """True when ``header`` names the schema's columns in order (case-sensitive)."""
-    return header == [f.name for f in schema.fields]
-
-
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as standard CSV text with a header row to a new folder ``path``."""
     options = dict(CSV_OPTIONS)
