@@ -1,16 +1,16 @@
 """Mixing of sources to target weights.
 
 Every source's documents are laid end to end as one stream of words and cut
-into blocks of a fixed length.  The mix is written as shards; each shard draws
-how many of its blocks come from which source (a multinomial draw with one
-uniform number per slot, each from its own stratum, which keeps totals close to
-the targets).  The slots of a source are numbered through all shards, and a
-pseudorandom permutation of the source's block numbers turns a slot into a
-block: a source is used up before any of its blocks comes again.  Blocks and
-documents meet in an equality join on (source, block).
+into blocks of a fixed length.  Its target gives every source a number of slots
+in the mix.  All slots are dealt to shards of equal size by one pseudorandom
+permutation, so a shard's counts by source are a multinomial draw, given the
+sources' totals.  Another permutation, of the source's block numbers, turns a
+slot into a block: a source is used up before any of its blocks comes again.
+Blocks and documents meet in an equality join on (source, block).
 
 Nothing is gathered by source: positions in a source's stream come from sums
-over bounded buckets of documents, so one source may hold any share of the rows.
+over bounded buckets of documents, and slots are made in parts of bounded size,
+so one source may hold any share of the rows.
 """
 
 from __future__ import annotations
@@ -23,9 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.common import SPACE, WORD, kept_result, table
 
-# Two primes below 2**22 and 2**21.  One of them is prime to any number of blocks up to
-# 2**40, and their products with such a number fit in 64 bits.
-STEPS = (4194301, 2097143)
+PART = 1 << 16  # slots that one row stands for until they are dealt to tasks
 
 ROW = ["id", "key", "copy"]
 
@@ -78,44 +76,52 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], ratio: float,
             .select("source", "source_no", "source_size", "target"))
 
 
-def _uniform(*parts: Column) -> Column:
-    """A number from [0, 1) that depends on ``parts`` only."""
-    return F.pmod(F.xxhash64(*parts), F.lit(1 << 30)) / F.lit(float(1 << 30))
+def permuted(number: Column, size: Column, *key: Column) -> Column:
+    """Where a pseudorandom permutation of 0 to ``size`` - 1, picked by ``key``, puts ``number``.
 
+    The number is written as a row and a column of a grid with hardly more than ``size``
+    fields, and each is shifted by a hash of the other in turn (a Feistel network).  From a
+    field beyond ``size`` the walk goes on; it can't meet more of them than there are.
+    """
+    width = F.ceil(F.sqrt(size))
+    height = F.ceil(size / width)
 
-def _draw_slots(sources: DataFrame, shard_blocks: int, max_repeat: float, seed: int) -> DataFrame:
-    """The drawn blocks: source_no, block, turn (0 for a block's first use), shard, slot."""
-    every = Window.partitionBy()
+    def shuffled(at: Column) -> Column:
+        column, row = at % width, F.floor(at / width)
+        for turn in (0, 2):
+            column = (column + F.pmod(F.xxhash64(*key, F.lit(turn), row), width)) % width
+            row = (row + F.pmod(F.xxhash64(*key, F.lit(turn + 1), column), height)) % height
+        return row * width + column
+
+    first = shuffled(number)
+    walk = F.aggregate(F.sequence(F.lit(1).cast("long"), width * height - size), first,
+                       lambda at, _: F.when(at < size, at).otherwise(shuffled(at)))
+    return F.when(first < size, first).otherwise(walk)
+
+
+def draw_slots(sources: DataFrame, shard_blocks: int, max_repeat: float, seed: int,
+               task_slots: int = 1 << 20) -> DataFrame:
+    """The drawn blocks: source_no, block, turn (0 for a block's first use), shard, slot.
+
+    ``sources`` has source_no, source_size, target and n_blocks.  A task makes about
+    ``task_slots`` slots, whichever sources they belong to.
+    """
+    # The last block of a source may be short, hence the mean block length.
+    wanted = F.round(F.col("target") * F.col("n_blocks") / F.col("source_size")).cast("long")
+    most = F.floor(F.col("n_blocks") * F.lit(float(max_repeat)))
     upto = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, 0)
-    # Expected blocks; the last block of a source may be short, hence the mean block length.
-    wanted = F.col("target") * F.col("n_blocks") / F.col("source_size")
-    parts = (sources.filter("source_size > 0").withColumn("wanted", wanted)
-             .withColumn("shards", F.greatest(F.lit(1), F.ceil(F.sum("wanted").over(every) / shard_blocks)))
-             .withColumn("high", F.sum("wanted").over(upto) / F.col("shards"))
-             .withColumn("low", F.coalesce(F.lag("high").over(Window.orderBy("source_no")), F.lit(0.0))))
-    # Shard numbers come from two bounded steps, not from one array of all of them.
-    step = 1024
-    shards = (parts.withColumn("part", F.explode(F.sequence(F.lit(0), F.floor((F.col("shards") - 1) / step))))
-              .withColumn("shard", F.explode(F.sequence(F.col("part") * step, F.least(
-                  F.col("shards") - 1, F.col("part") * step + step - 1)))))
-
-    def below(x: str) -> Column:
-        whole = F.floor(x)
-        point = _uniform(F.lit(seed), F.col("shard"), whole)
-        return whole + F.when(point < F.col(x) - whole, 1).otherwise(0)
-
-    earlier = Window.partitionBy("source_no").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    slots = (shards.withColumn("drawn", below("high") - below("low"))
-             .withColumn("first", F.coalesce(F.sum("drawn").over(earlier), F.lit(0)))
-             .filter("drawn > 0")
-             .withColumn("slot", F.explode(F.sequence(F.lit(0).cast("long"), F.col("drawn") - 1)))
-             .withColumn("number", F.col("first") + F.col("slot"))
-             .filter(F.col("number") < F.floor(F.col("n_blocks") * F.lit(float(max_repeat)))))
-    turn = F.floor(F.col("number") / F.col("n_blocks"))
-    stride = F.when(F.col("n_blocks") % STEPS[0] == 0, STEPS[1]).otherwise(STEPS[0]).cast("long")
-    shift = F.pmod(F.xxhash64(F.lit(seed), F.col("source_no"), turn), F.col("n_blocks"))
-    return slots.select("source_no", "shard", "slot", turn.alias("turn"),
-                        ((F.col("number") % F.col("n_blocks") * stride + shift) % F.col("n_blocks")).alias("block"))
+    drawn = (sources.filter("source_size > 0").withColumn("slots", F.least(wanted, most))
+             .withColumn("first", F.sum("slots").over(upto) - F.col("slots")).filter("slots > 0"))
+    total = drawn.agg(F.sum("slots")).first()[0] or 0
+    part = F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / PART)))
+    numbers = F.sequence(F.col("part") * PART, F.least("slots", (F.col("part") + 1) * PART) - 1)
+    slots = (drawn.withColumn("part", part).repartition(total // task_slots + 1, "source_no", "part")
+             .withColumn("number", F.explode(numbers))
+             .withColumn("turn", F.floor(F.col("number") / F.col("n_blocks")))
+             .withColumn("place", permuted(F.col("first") + F.col("number"), F.lit(total), F.lit(seed))))
+    block = permuted(F.col("number") % F.col("n_blocks"), F.col("n_blocks"), F.lit(seed), F.col("source_no"), F.col("turn"))
+    return slots.select("source_no", block.alias("block"), "turn", F.floor(F.col("place") / shard_blocks).alias("shard"),
+                        (F.col("place") % shard_blocks).alias("slot"))
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float], ratio: float = 1.5, max_repeat: float = 2.0,
@@ -162,7 +168,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], ratio: float = 1.5, m
               .withColumn("words", F.least(end, (F.col("block") + 1) * block_words) - F.col("from"))
               .select(*ROW, "source_no", "block", (F.col("from") - F.col("at")).alias("start"), "words"))
     # Slots come from a few rows but grow with the corpus: they must not be broadcast.
-    slots = _draw_slots(sources, shard_blocks, max_repeat, seed).hint("merge")
+    slots = draw_slots(sources, shard_blocks, max_repeat, seed).hint("merge")
     spans = (pieces.join(slots, ["source_no", "block"])
              .select(*ROW, "turn", "shard", "slot", "start", "words"))
     return Mix(placed.select(*ROW, "source", "size", "source_size", "target"), spans)

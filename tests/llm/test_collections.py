@@ -42,6 +42,34 @@ def test_mix_reaches_targets_and_reruns_agree(spark, sf_small):
     assert sorted(rows) == sorted(mixing.document_mix(spark, sf_small).collect())
 
 
+def test_permutation_moves_every_number_once(spark):
+    sizes = [*range(1, 40), 4096, 5003]
+    rows = (spark.createDataFrame([(n,) for n in sizes], "size long")
+            .withColumn("number", F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1)))
+            .withColumn("at", mixing.permuted(F.col("number"), F.col("size"), F.lit(7), F.col("size")))).collect()
+    for n in sizes:
+        assert sorted(r["at"] for r in rows if r["size"] == n) == list(range(n))
+    places = [r["at"] for r in sorted(rows) if r["size"] == 5003]
+    steps = np.diff(places) % 5003
+    assert len(set(steps.tolist())) > 2500 and abs(np.corrcoef(places, range(5003))[0, 1]) < 0.05
+
+
+def test_slots_of_a_dominant_source_are_spread_over_tasks_and_shards(spark):
+    sources = spark.createDataFrame([(0, 64 * 2_000_000, 64 * 1_500_000.0, 2_000_000), (1, 640, 1280.0, 10),
+                                     (2, 64 * 500_000, 64 * 500_000.0, 500_000), (3, 0, 0.0, 0)],
+                                    "source_no int, source_size long, target double, n_blocks long")
+    slots = mixing.draw_slots(sources, 4096, 2.0, 0, task_slots=200_000).persist()
+    assert slots.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 700_000
+    drawn = {r[0]: r[1:] for r in slots.groupBy("source_no").agg(F.count("*"), F.countDistinct("block", "turn")).collect()}
+    assert drawn == {0: (1_500_000,) * 2, 1: (20, 20), 2: (500_000,) * 2}
+    shards = slots.groupBy("shard").agg(F.count("*").alias("n"), F.countDistinct("slot").alias("slots"),
+                                        F.count_if(F.col("source_no") == 2).alias("third")).filter("n = 4096").toPandas()
+    assert len(shards) == 2_000_020 // 4096 and (shards["slots"] == 4096).all()
+    # A quarter of all slots: a draw of 4096 varies by about 28.
+    assert abs(shards["third"].mean() - 1024) < 6 and 22 < shards["third"].std() < 34
+    slots.unpersist()
+
+
 def test_mixed_texts_are_words_of_their_documents(odd_docs, no_docs):
     texts = {r[0]: re.findall(r"\S+", r[1] or "") for r in ROWS}
     mixed = mixing.mixed_documents(odd_docs, (5, 2, 1), block_words=8).collect()
