@@ -49,9 +49,12 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 
 def _filed_rules(rules: DataFrame, words: DataFrame) -> DataFrame:
-    """Each rule with the ``word`` to file it under: its rarest in ``words``, or '' without one."""
+    """Each rule with the ``word`` to file it under: its rarest in ``words``, or '' without one.
+
+    Words are counted within each task first, so that common ones don't meet in one.
+    """
     own = rules.select("rule", "pattern", F.explode("words").alias("word"))
-    uses = words.join(own.select("word").distinct(), "word").groupBy("word").count()
+    uses = words.groupBy("word").count()
     rarest = (own.join(uses, "word", "left").groupBy("rule", "pattern")
               .agg(F.min_by("word", F.struct(F.coalesce("count", F.lit(0)), "word")).alias("word")))
     return (rules.join(rarest, ["rule", "pattern"], "left")
@@ -94,12 +97,22 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", id_co
 SITE_RULES = (("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
               ("net", "/es/", "block"), ("net", "/fr/", "block"))
 
-# Names of link farms and shops that mark a site as spam.
-SPAM_PHRASES = ("casino", "free-bets", "cheap-pills", "spam-farm", "payday-loans", "adult-chat")
+# Names that mark a site as spam by themselves, and what spam sites praise and sell: every
+# pair of the latter two, such as "cheap-pills", is a phrase of its own.
+SPAM_NAMES = ("adult-chat", "ads-track", "casino", "link-farm", "spam-farm")
+SPAM_PRAISE = ("best", "bonus", "buy", "cheap", "discount", "easy", "fast", "free", "hot", "instant", "legal", "live",
+               "online", "payday", "quick", "top", "win")
+SPAM_WARES = ("bets", "betting", "blackjack", "cigarettes", "diplomas", "escorts", "followers", "gambling", "jackpot",
+              "loans", "lottery", "pills", "poker", "porn", "replicas", "roulette", "slots", "steroids", "viagra", "webcams")
+
+
+def spam_phrases() -> list[str]:
+    return [*SPAM_NAMES, *(f"{praise}-{ware}" for praise in SPAM_PRAISE for ware in SPAM_WARES)]
 
 
-def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Host, path and verdict of every page's address."""
-    rules = rule_table(spark, [site_rule(*r) for r in SITE_RULES] + [phrase_rule(p, "block") for p in SPAM_PHRASES])
+def page_verdicts(spark: SparkSession, folder: str, rules: DataFrame | None = None) -> DataFrame:
+    """Host, path and verdict of every page's address, by ``rules`` (see :func:`rule_table`) or the usual ones."""
+    if rules is None:
+        rules = rule_table(spark, [site_rule(*r) for r in SITE_RULES] + [phrase_rule(p, "block") for p in spam_phrases()])
     judged = judge_urls(table(spark, folder, "pages"), rules)
     return judged.withColumnRenamed("id", "page_id")

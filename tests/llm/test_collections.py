@@ -161,6 +161,21 @@ def test_rules_decide_like_trying_every_one(spark):
                         7: (None, "allow"), 8: (None, "allow"), 9: ("com/", "allow")}
 
 
+def test_usual_rules_judge_pages_like_trying_every_one(spark, sf_small):
+    phrases = {p: re.compile(f"(?:^|[^0-9A-Za-z]){re.escape(p)}(?:[^0-9A-Za-z]|$)") for p in url_rules.spam_phrases()}
+    assert len(phrases) > 300
+    rows = url_rules.page_verdicts(spark, sf_small).collect()
+    assert len(rows) == spark.read.parquet(f"{sf_small}/pages.parquet").count()
+    for r in rows:
+        sites = [(len(h + p), h + p, verdict) for h, p, verdict in url_rules.SITE_RULES
+                 if f".{r['host']}".endswith(f".{h}") and r["path"].startswith(p)]
+        found = [(len(p), p, "block") for p, pattern in phrases.items() if pattern.search(r["host"] + r["path"])]
+        assert r["rule"] == (max(sites)[1] if sites else None) and r["phrase"] == (max(found)[1] if found else None)
+        assert r["verdict"] == max(sites or found or [(0, "", "allow")])[2]
+    no_pages = spark.createDataFrame([], "page_id long, url string")
+    assert url_rules.judge_urls(no_pages, url_rules.rule_table(spark, [url_rules.phrase_rule("casino", "block")])).count() == 0
+
+
 def test_archives_round_trip(spark, scratch):
     def capture(fields, url, payload):
         block = f"HTTP/1.1 200 OK\r\nContent-Length: {len(payload)}\r\n\r\n".encode() + payload
