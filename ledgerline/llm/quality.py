@@ -1,7 +1,8 @@
 """Quality rules that clean a document line by line before judging it.
 
 Each line is tested on its own: marks that don't belong to prose, menus and
-breadcrumbs, and boilerplate phrases.  Lines that fail are removed; repeated lines
+breadcrumbs, and boilerplate phrases.  A menu may also have a line for each entry: a run
+of lines of a few words that end without a mark.  Lines that fail are removed; repeated lines
 are counted and stay.  A document is rejected when too little of its text is left, when it is
 short, or when it mostly repeats itself.  Everything is a column expression over
 the whole text: no shuffle and no Python.
@@ -24,6 +25,9 @@ NOISY_WORD = r"[!?#*$%&|<>=_~^]{2,}"
 # Separators between the entries of a menu or a breadcrumb.
 MENU_MARK = r"(?<![^\x20\t])[|»›>•·](?![^\x20\t\r])"
 
+# A line of one to four words without a mark at its end, with the blank lines after it.
+MENU_ENTRY = r"[ \t]{0,8}(?:[^\s]{1,30}[ \t]{1,3}){0,3}[^\s]{0,30}[\p{L}\p{N}][ \t\r]{0,8}(?:\n[ \t\r\n]*+|\z)"
+
 # Phrases of site furniture.  A line holding one is boilerplate when it is short.
 BOILERPLATE = (
     "all rights reserved", "terms of use", "terms of service", "privacy policy", "cookie policy",
@@ -40,6 +44,7 @@ class QualityRules:
     max_repeated: float = 0.5          # of words in three-word runs that occur twice or more
     max_noisy: float = 0.3             # of a line's words carrying runs of marks
     max_menu_marks: float = 0.2        # of a line's words that are menu separators
+    menu_entries: int = 6              # so many lines of a menu's kind in a row are one
     boilerplate_chars: int = 200       # a longer line is text that mentions the phrase
     min_left: float = 0.5              # of a document's words that must pass the line rules
 
@@ -60,6 +65,14 @@ def _line_passes(line: Column, rules: QualityRules) -> Column:
     return ~(too_many(NOISY_WORD, rules.max_noisy) | too_many(MENU_MARK, rules.max_menu_marks) | furniture)
 
 
+def _without_menus(text: Column, rules: QualityRules) -> Column:
+    """``text`` without menus that have a line for each entry.
+
+    The run of entries never gives one back, so its length doesn't matter to the matcher's stack.
+    """
+    return F.regexp_replace(text, rf"(?<![^\n])(?:{MENU_ENTRY}){{{rules.menu_entries},}}+", "")
+
+
 def _with_measures(rows: DataFrame) -> DataFrame:
     """Counts over ``text``.
 
@@ -102,7 +115,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), text_co
     verdicts; an empty table gives an empty result.
     """
     rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    clean = F.array_join(F.filter(F.split("text", "\n"), lambda line: _line_passes(line, rules)), "\n")
+    clean = F.array_join(F.filter(F.split(_without_menus(F.col("text"), rules), "\n"),
+                                  lambda line: _line_passes(line, rules)), "\n")
     short = F.col("n_words") < rules.min_words
     repetitive = F.col("n_repeat_words") > F.col("n_words") * rules.max_repeated
     return (_with_measures(rows).withColumn("clean_text", clean)

@@ -42,6 +42,19 @@ def test_quality_cleans_lines_and_rejects_noise(odd_docs, no_docs):
     assert quality.judge_quality(no_docs).count() == 0
 
 
+def test_menus_with_a_line_for_each_entry_go(spark):
+    # Made-up pages.
+    prose = "The river runs past the old mill.\nChildren watch the boats go by every evening."
+    menu = "\n".join(["Home", "About us", "Our shop", "", "- Contact", "News", "Log in"])
+    poem = "\n".join(["The boats go by on summer nights", "and children watch their little lights"] * 4)
+    steps = "\n".join(["Boil water.", "Add salt;", "Stir.", "Wait.", "Taste it.", "Serve.", "Eat!"])
+    texts = [f"{menu}\n{prose}", f"{prose}\n{menu}", poem, steps, steps.replace("\n", "\r\n"), f"{prose}\nThe end",
+             "Entry\n" * 500_000 + prose]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    clean = {r["row"]["doc_id"]: r["clean_text"].strip() for r in quality.judge_quality(docs).collect()}
+    assert clean == {0: prose, 1: prose, 2: poem, 3: steps, 4: texts[4], 5: texts[5], 6: prose}
+
+
 def test_fingerprints_group_like_all_pairs(spark, odd_docs, no_docs):
     rng = np.random.default_rng(3)
     base = rng.integers(-2**63, 2**63 - 1, 40)
