@@ -1,12 +1,12 @@
 """How customers' balance records changed from one daily batch to the next.
 
 A customer's state is the set of distinct rows of the balance table or of one batch.  States
-are reduced to one row per customer and batch before they are compared in stamp order.
+are compared in stamp order by a digest of their rows, so that no customer's rows are gathered.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerline.layouts import BALANCE_COLUMNS, STAGED_AT
@@ -20,16 +20,22 @@ def _in_order() -> WindowSpec:
     return Window.partitionBy("customer_id").orderBy(F.col(STAGED_AT).asc_nulls_first())
 
 
-def customer_states(spark: SparkSession, source_dir: str, value: Column) -> DataFrame:
-    """(customer_id, staged_at, state): distinct ``value``s per customer and batch.
+def customer_records(spark: SparkSession, source_dir: str, columns: list[str]) -> DataFrame:
+    """Distinct values of ``columns`` per customer and batch.
 
     The balance table itself comes first, with a null stamp.
     """
     first = balance_target(spark, source_dir).withColumn(STAGED_AT, F.lit(None).cast("timestamp"))
     batches = balance_staging(spark, source_dir).filter(F.col(STAGED_AT).isNotNull())
     return (first.unionByName(batches).filter(F.col("customer_id").isNotNull())
-            .groupBy("customer_id", STAGED_AT)
-            .agg(F.sort_array(F.array_distinct(F.collect_set(value))).alias("state")))
+            .select(STAGED_AT, *columns).distinct())
+
+
+def _of_states(records: DataFrame, states: DataFrame) -> DataFrame:
+    """``records`` with the columns of their customer's state in their batch."""
+    same = F.expr(f"r.customer_id = s.customer_id AND r.{STAGED_AT} <=> s.{STAGED_AT}")
+    added = [f"s.{c}" for c in states.columns if c not in records.columns]
+    return records.alias("r").join(states.alias("s"), same).select("r.*", *added)
 
 
 def customer_balance_changes(spark: SparkSession, source_dir: str,
@@ -39,11 +45,12 @@ def customer_balance_changes(spark: SparkSession, source_dir: str,
     New totals are compared with those of the customer's latest earlier batch, or of the
     balance table.  Totals that are null or not finite are not compared.
     """
-    states = customer_states(spark, source_dir, F.col("total_account_balance"))
+    totals = customer_records(spark, source_dir, ["customer_id", "total_account_balance"])
+    states = totals.select("customer_id", STAGED_AT).distinct().withColumn("step", F.row_number().over(_in_order()))
+    finite = _of_states(totals, states).filter(F.abs("total_account_balance") < float("inf"))
+    old = finite.select("customer_id", (F.col("step") + 1).alias("step"), F.col("total_account_balance").alias("old_total"))
     change = F.round(F.col("new_total") - F.col("old_total"), 2)
-    return (states.withColumn("old", F.lag("state").over(_in_order())).filter(F.col(STAGED_AT).isNotNull())
-            .withColumn("old_total", F.explode("old")).withColumn("new_total", F.explode("state"))
-            .filter((F.abs("old_total") < float("inf")) & (F.abs("new_total") < float("inf")))
+    return (finite.withColumnRenamed("total_account_balance", "new_total").join(old, ["customer_id", "step"])
             .select(STAGED_AT, "customer_id", "old_total", "new_total", change.alias("change"))
             .filter(F.abs("change") > more_than))
 
@@ -54,11 +61,15 @@ def customer_record_history(spark: SparkSession, source_dir: str) -> DataFrame:
     valid_from is null for the balance table's own records, valid_to for those in force.
     A batch that repeats the records in force changes nothing.
     """
-    states = customer_states(spark, source_dir, F.struct(*BALANCE_COLUMNS))
-    before = F.lag("state").over(_in_order())
-    return (states.withColumn("before", before).filter(~F.col("state").eqNullSafe(F.col("before")))
-            .withColumn("valid_to", F.lead(STAGED_AT).over(_in_order()))
-            .select(F.inline("state"), F.col(STAGED_AT).alias("valid_from"), "valid_to"))
+    records = customer_records(spark, source_dir, BALANCE_COLUMNS)
+    # Hashes skip nulls, so where the nulls are is hashed too.
+    row = F.xxhash64(*BALANCE_COLUMNS, *[F.col(c).isNull() for c in BALANCE_COLUMNS]).cast("decimal(20,0)")
+    states = records.groupBy("customer_id", STAGED_AT).agg(F.struct(F.count(F.lit(1)), F.sum(row)).alias("state"))
+    in_force = (states.withColumn("before", F.lag("state").over(_in_order()))
+                .filter(~F.col("state").eqNullSafe(F.col("before")))
+                .select("customer_id", STAGED_AT, F.lead(STAGED_AT).over(_in_order()).alias("valid_to")))
+    return (_of_states(records, in_force)
+            .select(*BALANCE_COLUMNS, F.col(STAGED_AT).alias("valid_from"), "valid_to"))
 
 
 # The balance changes in DuckDB over the raw tables.
