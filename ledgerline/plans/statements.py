@@ -95,31 +95,51 @@ def average_daily_balances(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per account and UTC month: mean and lowest end-of-day balance, and days that end below zero.
 
     Transactions are reduced to one row per account and day.  Each day's balance then holds until
-    the next day with transactions, so a stretch of equal days counts by its length in each month
-    it touches, and months without transactions are there too.  Accounts with an opening balance
-    start with January 2024, others with the month of their first transaction.
+    the next day with transactions.  Accounts with an opening balance start with January 2024,
+    others with the month of their first transaction.
+
+    One sort by account, month and day serves both windows, so each account's days stream by and a
+    task holds no table of months.  Months without transactions are added last.
     """
     openings = (spark.read.schema("account_id string, opening_balance double")
                 .parquet(raw_table(source_dir, "account_opening_balances")))
     start = F.when(F.abs("opening_balance") < float("inf"), F.col("opening_balance")).otherwise(0.0)
-    nets = (movements(cleaned(spark, source_dir, "transactions"))
-            .groupBy("account_id", utc_day("transaction_date").alias("day"))
-            .agg(F.sum(F.col("money_in") - F.col("money_out")).alias("net")))
-    # Every account gets a row on the first day of its first month.
-    first = (nets.groupBy("account_id").agg(F.min("day").alias("day"))
-             .join(openings.select("account_id"), "account_id", "left_anti")
-             .select("account_id", F.trunc("day", "month").alias("day"), F.lit(0.0).alias("net")))
     opened = openings.select("account_id", F.lit(OPENED_AT.date()).alias("day"), start.alias("net"))
-    days = (nets.unionByName(first).unionByName(opened).filter(F.col("day") <= F.lit(LAST_DAY).cast("date"))
+    days = (movements(cleaned(spark, source_dir, "transactions"))
+            .select("account_id", utc_day("transaction_date").alias("day"),
+                    (F.col("money_in") - F.col("money_out")).alias("net"))
+            .unionByName(opened).filter(F.col("day") <= F.lit(LAST_DAY).cast("date"))
             .groupBy("account_id", "day").agg(F.sum("net").alias("net")))
-    in_order = Window.partitionBy("account_id").orderBy("day")
+    in_order = Window.partitionBy("account_id").orderBy("month", "day")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     end = F.date_add(F.lit(LAST_DAY).cast("date"), 1)
-    held = days.select("account_id", "day", F.coalesce(F.lead("day").over(in_order), end).alias("until"),
-                       F.round(F.sum("net").over(in_order), 2).alias("balance"))
-    months = held.withColumn("month", F.explode(F.sequence(
-        F.trunc("day", "month"), F.trunc(F.date_sub("until", 1), "month"), F.expr("interval 1 month"))))
-    n = F.datediff(F.least("until", F.add_months("month", 1)), F.greatest("day", "month"))
-    return (months.withColumn("n", n).groupBy("account_id", "month")
-            .agg((F.sum(F.col("balance") * F.col("n")) / F.sum("n")).alias("average_balance"),
-                 F.min("balance").alias("lowest_balance"),
-                 F.sum(F.when(F.col("balance") < 0, F.col("n")).otherwise(0)).alias("overdrawn_days")))
+    held = days.withColumn("month", F.trunc("day", "month")).select(
+        "account_id", "month", "day", F.coalesce(F.lead("day").over(in_order), end).alias("until"),
+        F.lag("day").over(in_order).alias("since"), F.round(F.sum("net").over(so_far), 2).alias("balance"),
+        F.coalesce(F.round(F.sum("net").over(earlier), 2), F.lit(0.0)).alias("before"))
+
+    # A month's first row also stands for the days before it, which keep the balance from before.
+    next_month = F.add_months("month", 1)
+    n = F.datediff(F.least("until", next_month), "day")
+    kept = F.when(F.col("since") >= F.col("month"), 0).otherwise(F.datediff("day", "month"))
+    in_month = (Window.partitionBy("account_id", "month").orderBy("day")
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    overdrawn = F.when(F.col("balance") < 0, F.col("n")).otherwise(0) + F.when(F.col("before") < 0, F.col("kept")).otherwise(0)
+    busy = (held.withColumns({"n": n, "kept": kept})
+            .select("account_id", "month", "until", "balance",
+                    F.sum(F.col("balance") * F.col("n") + F.col("before") * F.col("kept")).over(in_month).alias("total"),
+                    F.min(F.least("balance", F.when(F.col("kept") > 0, F.col("before")).otherwise(F.col("balance"))))
+                    .over(in_month).alias("lowest"),
+                    F.sum(overdrawn).over(in_month).alias("overdrawn"))
+            .filter(F.col("until") >= next_month))
+
+    # The last balance of a month fills the months up to the next one with transactions.
+    months = busy.withColumn("of", F.explode(F.sequence(
+        "month", F.add_months(F.trunc("until", "month"), -1), F.expr("interval 1 month"))))
+    own, length = F.col("of") == F.col("month"), F.dayofmonth(F.last_day("of"))
+    return months.select(
+        "account_id", F.col("of").alias("month"),
+        F.when(own, F.col("total") / length).otherwise(F.col("balance")).alias("average_balance"),
+        F.when(own, F.col("lowest")).otherwise(F.col("balance")).alias("lowest_balance"),
+        F.when(own, F.col("overdrawn")).when(F.col("balance") < 0, length).otherwise(0).cast("long").alias("overdrawn_days"))

@@ -89,3 +89,18 @@ def test_released_tables_hold_no_ids(spark, folder, scratch):
     known = {(ref(r["account_id"]), ref(r["customer_id"])) for r in cleaned(spark, folder, "accounts").collect()}
     assert {(r["account_ref"], r["customer_ref"]) for r in accounts} == known
     assert release.release_key(spark, ws) == release.release_key(spark, ws)
+
+
+def test_quiet_months_keep_the_balance(spark, scratch):
+    # Made-up transactions for the test: one account without an opening balance, one without transactions.
+    rows = [("T1", "A", "2025-08-11 10:00:00", 10.0, "fee"), ("T2", "A", "2025-11-21 10:00:00", 40.0, "deposit")]
+    spark.createDataFrame([(*r, None) for r in rows], "transaction_id string, account_id string, transaction_date string,"
+                          " amount double, type string, description string").write.parquet(f"{scratch}/bank_transactions.parquet")
+    spark.createDataFrame([("B", -1.0)], "account_id string, opening_balance double").write.parquet(
+        f"{scratch}/account_opening_balances.parquet")
+    got = sorted(tuple(r) for r in statements.average_daily_balances(spark, scratch).collect())
+    day = datetime.date
+    assert got[:5] == [("A", day(2025, 8, 1), pytest.approx(-210 / 31), -10.0, 21), ("A", day(2025, 9, 1), -10.0, -10.0, 30),
+                       ("A", day(2025, 10, 1), -10.0, -10.0, 31), ("A", day(2025, 11, 1), pytest.approx(100 / 30), -10.0, 20),
+                       ("A", day(2025, 12, 1), 30.0, 30.0, 0)]
+    assert len(got) == 5 + 24 and sum(r[4] for r in got[5:]) == 731 and {r[2:4] for r in got[5:]} == {(-1.0, -1.0)}

@@ -1,10 +1,12 @@
-"""Joins with a hot key are split between tasks."""
+"""Large tables stay spread: hot keys are split, and tasks hold no whole table."""
+
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators import balances
-from ledgerline.plans import models
+from ledgerline.plans import models, statements
 
 # Joins by shuffle, with thresholds low enough to split the hot keys of small tables.
 SETTINGS = {
@@ -51,3 +53,9 @@ def test_clearing_account(spark, splitting, sf_small, scratch):
     rows = spark.read.parquet(f"{sf_small}/bank_transactions.parquet")
     rows.repartition(8).write.parquet(f"{scratch}/bank_transactions.parquet")
     assert "skew=true" in final_plan(models.transaction_anomaly_scores(spark, scratch))
+
+
+def test_months_of_balances_need_one_sort_and_no_table(spark, sf_small):
+    df = statements.average_daily_balances(spark, sf_small)
+    last = re.split(r"ShuffleQueryStage|Exchange ", final_plan(df).split("Initial Plan")[0])[0]
+    assert "Window" in last and last.count("Sort ") == 1 and "Aggregate" not in last
