@@ -1,11 +1,11 @@
-"""Large tables stay spread: hot keys are split, and tasks hold no whole table."""
+"""Large tables stay spread: hot keys are split, and neither broadcasts nor tasks hold a whole table."""
 
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.operators import balances
+from ledgerline.operators import balances, merge
 from ledgerline.plans import models, statements
 
 # Joins by shuffle, with thresholds low enough to split the hot keys of small tables.
@@ -55,6 +55,15 @@ def test_clearing_account(spark, splitting, sf_small, scratch):
     assert "skew=true" in final_plan(models.transaction_anomaly_scores(spark, scratch))
 
 
+def test_a_table_smaller_than_its_staged_rows_is_not_broadcast(spark):
+    # Made-up keys for the test.
+    target = spark.createDataFrame([("1",), ("1",), ("2",)], "key string")
+    staging = spark.range(1000).select(F.col("id").cast("string").alias("key"), F.lit(0).alias("batch"))
+    found = merge.conflicts(target, staging, ["key"], "batch")
+    assert "BuildLeft" not in final_plan(found)
+    assert [tuple(r) for r in found.collect()] == [(0, "1", 1, 2)]
+
+
 def test_months_of_balances_need_one_sort_and_no_table(spark, sf_small):
     df = statements.average_daily_balances(spark, sf_small)
     last = re.split(r"ShuffleQueryStage|Exchange ", final_plan(df).split("Initial Plan")[0])[0]
